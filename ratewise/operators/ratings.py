@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.validation import half_stars
 
 
 def requested_pairs(requests: DataFrame) -> DataFrame:
@@ -18,20 +17,28 @@ def holdout(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     return ratings.join(requested_pairs(requests), ["user_id", "item_id"], "left_anti")
 
 
-def user_stats(train: DataFrame) -> DataFrame:
+def user_stats(train: DataFrame, *, rating_scale: int | None = 2) -> DataFrame:
     """Per user: number of training ratings, their sum and their mean.
 
-    Sums are taken over exact half-star counts, so totals of half-star scores
-    carry no rounding error whatever the summation order.
+    With ``rating_scale`` set (ratings are multiples of ``1 / rating_scale``,
+    half stars by default) the sum is taken over exact integers, so totals
+    carry no rounding error whatever the summation order; ``None`` sums
+    doubles.
     """
+    if rating_scale is None:
+        summed = F.sum(F.col("rating").cast("double"))
+        scale = 1.0
+    else:
+        summed = F.sum(F.round(F.col("rating") * rating_scale).cast("long"))
+        scale = float(rating_scale)
     return (
         train.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(half_stars(F.col("rating"))).alias("_half_total"))
+        .agg(F.count(F.lit(1)).alias("n"), summed.alias("_scaled_total"))
         .select(
             "user_id",
             "n",
-            (F.col("_half_total") / 2.0).alias("total"),
-            (F.col("_half_total") / (2.0 * F.col("n"))).alias("mean"),
+            (F.col("_scaled_total") / scale).alias("total"),
+            (F.col("_scaled_total") / (scale * F.col("n"))).alias("mean"),
         )
     )
 

@@ -62,7 +62,7 @@ def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-9, columns=None):
     got_cols = spark_df.columns
     if columns is not None:
         assert list(got_cols) == list(columns)
-    res = con.execute(f"SELECT {', '.join(got_cols)} FROM ({sql})")
+    res = con.execute("SELECT " + ", ".join(f'"{c}"' for c in got_cols) + f" FROM ({sql})")
     got = sorted(rows_of(spark_df.collect()), key=_key)
     want = sorted(rows_of(res.fetchall()), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
