@@ -39,7 +39,6 @@ def _interactions_sql(source: str = "valid") -> str:
 
 
 def signatures_sql(family: HashFamily, source: str = "valid") -> str:
-    mins = ", ".join(_hash_sql(family, k) for k in range(family.size))
     mins = ", ".join(f"min({_hash_sql(family, k)})" for k in range(family.size))
     return f"SELECT item_id, [{mins}] AS signature FROM {_interactions_sql(source)} GROUP BY item_id"
 
@@ -327,14 +326,14 @@ def similar_items_job(spark: SparkSession, ratings_path: str, output_path: str,
 
     Reads the log through the current-ratings cleaning, writes one
     ``a, b, jaccard`` line per pair sorted by pair (replacing earlier output)
-    and returns the pairs.
+    and returns the pairs as read back from the written lines.
     """
     from ratewise.sources import rating_log as rl
 
     log = spark.read.parquet(ratings_path)
-    pairs = sim.similar_items(sim.to_interactions(rl.valid_events(log)), family)
+    pairs = sim.similar_items(sim.to_interactions(rl.current_ratings(log)), family)
     _write_similar_pairs(pairs, output_path)
-    return spark.read.text(output_path)
+    return _read_similar_lines(spark, output_path)
 
 
 def similar_items_eval_job(spark: SparkSession, ratings_path: str, editor_pairs_path: str, output_path: str) -> DataFrame:
@@ -342,7 +341,7 @@ def similar_items_eval_job(spark: SparkSession, ratings_path: str, editor_pairs_
     from ratewise.sources import rating_log as rl
 
     log = spark.read.parquet(ratings_path)
-    pairs = sim.similar_items(sim.to_interactions(rl.valid_events(log)), CLASSIC)
+    pairs = sim.similar_items(sim.to_interactions(rl.current_ratings(log)), CLASSIC)
     _write_similar_pairs(pairs, output_path)
     written = _read_similar_lines(spark, output_path)
     truth = tp.read_truth_pairs(spark.read.parquet(editor_pairs_path))
