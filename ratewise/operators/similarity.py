@@ -23,7 +23,7 @@ from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 
 # Titles with more raters than this are verified by joining rater rows
 # instead of intersecting in-memory arrays.
-DEFAULT_ARRAY_LIMIT = 50_000
+DEFAULT_ARRAY_LIMIT = 10_000
 
 
 def to_interactions(ratings: DataFrame) -> DataFrame:
@@ -139,9 +139,12 @@ def score_pairs(
     the rest count common raters by a row join, so no list larger than the
     limit is ever materialised.
     """
-    index = item_users(interactions)
-    small = index.where(F.col("n_users") <= array_limit)
-    sizes = index.select("item_id", "n_users")
+    sizes = item_sizes(interactions)
+    # Arrays are built only for titles under the limit; a popular title's
+    # raters are never gathered into one row.
+    small = item_users(
+        interactions.join(sizes.where(F.col("n_users") <= array_limit).select("item_id"), "item_id", "left_semi")
+    )
     sized = (
         pairs.join(sizes.select(F.col("item_id").alias("item_a"), F.col("n_users").alias("n_a")), "item_a", "left")
         .join(sizes.select(F.col("item_id").alias("item_b"), F.col("n_users").alias("n_b")), "item_b", "left")

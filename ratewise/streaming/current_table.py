@@ -39,10 +39,11 @@ REJECTS_SCHEMA = (
 
 
 class CurrentRatingsTable:
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64, quarantine: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.n_buckets = n_buckets
+        self.quarantine = quarantine
 
     # ------------------------------------------------------------ locations
     @property
@@ -97,14 +98,15 @@ class CurrentRatingsTable:
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """Validate a batch of raw log rows and merge its valid events into the table."""
-        rejects = events.withColumn("reason", event_reject_reason()).where(F.col("reason").isNotNull())
-        self._overwrite_partitions(
-            rejects.select(
-                "event_id", "user_id", "item_id", "rating", "rated_at", "reason", F.lit(batch_id).alias("batch_id")
-            ),
-            self.rejects_path,
-            "batch_id",
-        )
+        if self.quarantine:
+            rejects = events.withColumn("reason", event_reject_reason()).where(F.col("reason").isNotNull())
+            self._overwrite_partitions(
+                rejects.select(
+                    "event_id", "user_id", "item_id", "rating", "rated_at", "reason", F.lit(batch_id).alias("batch_id")
+                ),
+                self.rejects_path,
+                "batch_id",
+            )
         if not self.is_committed(batch_id):
             winners = latest_per_pair(events.where(is_valid_event()).select(*CURRENT_COLUMNS))
             old = self.current().select(

@@ -124,7 +124,8 @@ class IncrementalSimilarItems:
         self.family = family
         self.threshold = threshold
         self.rows_per_band = rows_per_band
-        self.raters = CurrentRatingsTable(spark, f"{self.root}/raters")
+        # Rater sets only; invalid events are quarantined by the rating jobs.
+        self.raters = CurrentRatingsTable(spark, f"{self.root}/raters", quarantine=False)
         self.rounds = DayRounds(spark, self.root, days_per_merge)
 
     def _version_path(self, kind: str, batch_id: int) -> str:

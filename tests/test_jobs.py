@@ -59,3 +59,15 @@ def test_model_based_job(spark, small, scratch_dir):
     assert keys == sorted(keys) and len(keys) == res["predictions"].count()
     n = res["evaluation"].first().n
     assert sum(r.n for r in res["error_histogram"].collect()) == n
+
+
+def test_command_line(spark, small, scratch_dir, capsys):
+    from ratewise.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    main(["similar-items", f"{small}/rating_log.parquet", out, "--family", "seeded"], stop=False)
+    main(["ingest-exports", f"{small}/rating_files.parquet", os.path.join(scratch_dir, "ingest")], stop=False)
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert '"report": "similar_items"' in printed[0]
+    assert '"report": "ingest"' in printed[1]
+    assert len(_lines(out)) == similarity.similar_items_seeded(spark, small).count()
