@@ -130,6 +130,7 @@ def score_pairs(
     interactions: DataFrame,
     *,
     array_limit: int = DEFAULT_ARRAY_LIMIT,
+    min_jaccard: float | None = None,
 ) -> DataFrame:
     """Exact overlap and Jaccard of each (item_a, item_b) pair.
 
@@ -138,6 +139,11 @@ def score_pairs(
     both have at most ``array_limit`` raters intersect sorted rater arrays;
     the rest count common raters by a row join, so no list larger than the
     limit is ever materialised.
+
+    With ``min_jaccard`` set, pairs whose rater counts alone rule them out
+    (Jaccard is at most ``min(n_a, n_b) / max(n_a, n_b)``) are dropped before
+    any intersection is computed; every pair that could reach the threshold
+    is kept.
     """
     sizes = item_sizes(interactions)
     # Arrays are built only for titles under the limit; a popular title's
@@ -151,6 +157,10 @@ def score_pairs(
         .withColumn("n_a", F.coalesce("n_a", F.lit(0)).cast("long"))
         .withColumn("n_b", F.coalesce("n_b", F.lit(0)).cast("long"))
     )
+    if min_jaccard is not None:
+        lo = F.least("n_a", "n_b").cast("double")
+        hi = F.greatest("n_a", "n_b").cast("double")
+        sized = sized.where(lo >= F.lit(min_jaccard) * hi)
     fits = (F.col("n_a") <= array_limit) & (F.col("n_b") <= array_limit)
     by_array = (
         sized.where(fits)
@@ -195,7 +205,7 @@ def similar_items(
     signatures = minhash_signatures(interactions, family)
     bands = lsh_bands(signatures, rows_per_band, family.size)
     candidates = lsh_candidates(bands, block_size=block_size)
-    scored = score_pairs(candidates, interactions, array_limit=array_limit)
+    scored = score_pairs(candidates, interactions, array_limit=array_limit, min_jaccard=threshold)
     return filter_similar(scored, threshold)
 
 

@@ -186,7 +186,9 @@ def lsh_scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_similar(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Scored classic candidates at or above ``threshold`` (0.8 here)."""
-    return sim.filter_similar(lsh_scored_candidates(spark, data_dir), threshold)
+    inter = to_interactions(spark, data_dir)
+    scored = sim.score_pairs(lsh_candidates(spark, data_dir), inter, min_jaccard=threshold)
+    return sim.filter_similar(scored, threshold)
 
 
 def lsh_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ class IncrementalSimilarItems:
         )
         involved = cands.select(F.col("item_a").alias("item_id")).union(cands.select(F.col("item_b").alias("item_id")))
         inter = self.raters.current().select("user_id", "item_id").join(involved, "item_id", "left_semi")
-        fresh = sim.filter_similar(sim.score_pairs(cands, inter), self.threshold)
+        fresh = sim.filter_similar(sim.score_pairs(cands, inter, min_jaccard=self.threshold), self.threshold)
         kept = (
             self.result(previous)
             .join(touched.withColumnRenamed("item_id", "item_a"), "item_a", "left_anti")

@@ -138,3 +138,14 @@ def test_plan_has_no_cartesian_or_python(spark):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython"):
         assert bad not in plan
     assert F is not None
+
+
+def test_size_bound_keeps_every_qualifying_pair(spark):
+    rng = random.Random(4)
+    raters = {i: sorted(rng.sample(range(30), rng.randrange(1, 20))) for i in range(1, 30)}
+    inter = interactions(spark, raters)
+    pairs = spark.createDataFrame([(a, b) for a in raters for b in raters if a < b], "item_a long, item_b long")
+    for t in (0.3, 0.5, 0.8):
+        full = {(r.item_a, r.item_b) for r in sim.score_pairs(pairs, inter).where(F.col("jaccard") >= t).collect()}
+        bounded = {(r.item_a, r.item_b) for r in sim.score_pairs(pairs, inter, min_jaccard=t).where(F.col("jaccard") >= t).collect()}
+        assert full == bounded
