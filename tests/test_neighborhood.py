@@ -143,3 +143,10 @@ def test_pair_confusion_and_metrics(spark):
     empty = spark.createDataFrame([], "item_a long, item_b long")
     m = ev.pair_metrics(ev.pair_confusion(empty, empty)).first()
     assert m.precision is None and m.recall is None
+
+
+def test_prediction_plan_has_no_cartesian_or_python(f2):
+    _, requests, train = f2
+    plan = nb.user_based_cf(requests, train)._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan

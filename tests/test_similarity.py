@@ -137,7 +137,6 @@ def test_plan_has_no_cartesian_or_python(spark):
     plan = sim.similar_items(inter)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython"):
         assert bad not in plan
-    assert F is not None
 
 
 def test_size_bound_keeps_every_qualifying_pair(spark):
