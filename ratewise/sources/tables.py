@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Version of the layout of persistent job state; a new layout starts fresh.
+STATE_LAYOUT = "ratewise-state-v1"
+
 RATING_LOG_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "loaded_at", "client"]
 
 
@@ -47,9 +50,7 @@ def state_root(spark: SparkSession) -> str:
     On a local master with no folder configured, a fresh temporary folder is
     taken; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -58,7 +59,8 @@ def state_root(spark: SparkSession) -> str:
 
         root = tempfile.mkdtemp(prefix="ratewise-state-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -67,4 +69,4 @@ def state_path(spark: SparkSession, job: str, data_dir: str) -> str:
     import hashlib
 
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{state_root(spark)}/{job}/{tag}"
+    return f"{state_root(spark)}/{STATE_LAYOUT}/{job}/{tag}"
