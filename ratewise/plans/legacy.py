@@ -35,6 +35,10 @@ RATING_FILE_REJECTS_SQL = f"""SELECT file_name, line_no, line,
 FROM ({_PARSED_SQL})
 WHERE NOT (n_fields >= 3 AND ok_user AND user_id IS NOT NULL AND ok_item AND item_id IS NOT NULL AND coalesce(ok_rating, false))"""
 
+READ_RATINGS_SQL = f"""WITH bad AS (SELECT DISTINCT file_name FROM ({RATING_FILE_REJECTS_SQL})),
+chosen AS (SELECT min(file_name) AS file_name FROM rating_files WHERE file_name NOT IN (SELECT file_name FROM bad))
+SELECT line_no, user_id, item_id, rating FROM ({_PARSED_SQL}) WHERE file_name = (SELECT file_name FROM chosen)"""
+
 INGEST_RATING_FILES_SQL = f"""SELECT file_name, line_no, user_id, item_id, rating FROM ({_PARSED_SQL})
 WHERE n_fields >= 3 AND ok_user AND user_id IS NOT NULL AND ok_item AND item_id IS NOT NULL AND coalesce(ok_rating, false)"""
 

@@ -60,6 +60,7 @@ CASES = [
     (N.user_based_fallback_report, N.USER_BASED_FALLBACK_REPORT_SQL),
     (N.request_coverage, N.REQUEST_COVERAGE_SQL),
     (L.rating_file_rejects, L.RATING_FILE_REJECTS_SQL),
+    (L.read_ratings, L.READ_RATINGS_SQL),
 ]
 
 
