@@ -17,7 +17,7 @@ from ratewise.plans.cleaning import CURRENT_RATINGS_SQL, HOLDOUT_TRAINING_SQL, c
 from ratewise.sources.sinks import prediction_lines, write_predictions as _write_predictions
 from ratewise.sources.tables import read_requests, state_path
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------------- results stated in SQL
 
 USER_STATS_SQL = f"""SELECT user_id, count(*) AS n, sum(rating) AS total, sum(rating) / count(*) AS mean
 FROM ({HOLDOUT_TRAINING_SQL}) GROUP BY user_id"""

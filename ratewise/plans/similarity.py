@@ -21,7 +21,7 @@ from ratewise.sources.tables import read_editor_pairs, read_table, read_titles
 BAND_WIDTHS = (1, 2, 3, 4, 6, 12)
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------------- results stated in SQL
 
 def _hash_sql(family: HashFamily, k: int, user: str = "user_id") -> str:
     a, b = family.coefficients[k]
