@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.sources.tables import state_root
+
 ALS_DEFAULTS = dict(rank=10, max_iter=10, reg=0.01, seed=42)
 
 _POS_BITS = 33
@@ -29,6 +31,7 @@ def dense_index(ids: DataFrame, id_col: str, index_col: str = "idx") -> DataFram
     ``monotonically_increasing_id`` plus per-partition offsets; the result is
     checkpointed (lineage cut, numbering fixed).
     """
+    state_root(ids.sparkSession)  # sets the checkpoint folder where the session has none
     distinct = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     tagged = distinct.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _POS_BITS)).withColumn(

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1024
+#: Tasks over which the rows of a large group are spread while they learn its size.
+SALTS = 64
 
 
 def group_sizes(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -54,9 +56,14 @@ def pairs_within_groups(
     group_cols = list(group_cols)
     payload_cols = list(payload_cols)
     sa, sb = suffixes
-    sizes = group_sizes(df, group_cols)
+    # Only groups that need blocks have a size here, once per salt, so that the
+    # rows of a hot group meet it in many tasks.
+    sizes = group_sizes(df, group_cols).where(F.col("_group_n") > block_size)
+    sizes = sizes.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     blocked = (
-        df.join(sizes, group_cols)
+        df.withColumn("_salt", F.pmod(F.xxhash64(F.col(member_col), F.lit(1)), F.lit(SALTS)).cast("long"))
+        .join(sizes, [*group_cols, "_salt"], "left")
+        .withColumn("_group_n", F.coalesce("_group_n", F.lit(1)))
         .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_group_n") / F.lit(block_size))).cast("int"))
         .withColumn("_blk", F.pmod(F.xxhash64(F.col(member_col)), F.col("_nb").cast("long")).cast("int"))
     )

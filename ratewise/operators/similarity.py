@@ -160,7 +160,8 @@ def score_pairs(
     if min_jaccard is not None:
         lo = F.least("n_a", "n_b").cast("double")
         hi = F.greatest("n_a", "n_b").cast("double")
-        sized = sized.where(lo >= F.lit(min_jaccard) * hi)
+        # The same division as in the final Jaccard, so that a pair exactly at the threshold stays.
+        sized = sized.where(F.try_divide(lo, hi) >= F.lit(min_jaccard))
     fits = (F.col("n_a") <= array_limit) & (F.col("n_b") <= array_limit)
     by_array = (
         sized.where(fits)
@@ -228,7 +229,7 @@ def jaccard_exact(
     def size_ok(a, b):
         lo = F.least(a["n_users"], b["n_users"])
         hi = F.greatest(a["n_users"], b["n_users"])
-        return lo.cast("double") >= F.lit(threshold) * hi.cast("double")
+        return lo.cast("double") / hi.cast("double") >= F.lit(threshold)
 
     pairs = pairs_within_groups(
         rows, ["user_id"], "item_id", ["n_users"], block_size=block_size, pair_filter=size_ok

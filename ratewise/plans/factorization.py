@@ -8,6 +8,8 @@ saved factors without refitting.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,27 +21,29 @@ from ratewise.plans.neighborhood import user_based_cf, user_mean_predictions
 from ratewise.sources.sinks import write_predictions as _write_predictions
 from ratewise.sources.tables import read_requests, state_path
 
-# The row set of the matrix-factorisation predictions is fixed: requests
-# whose user and title both occur in training.
-MODEL_BASED_KEYS_SQL_TEMPLATE = """WITH t AS ({train})
-SELECT request_id, user_id, item_id FROM rating_requests q
-WHERE user_id IN (SELECT user_id FROM t) AND item_id IN (SELECT item_id FROM t)"""
-
-
 def model_path(spark: SparkSession, data_dir: str) -> str:
     return state_path(spark, "als_model", data_dir)
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, path: str | None = None, **als) -> DataFrame:
-    """Fit ALS on the training ratings and write the factor table to ``path``."""
+    """Fit ALS on the training ratings and save the factor table as a new version below ``path``.
+
+    Earlier versions stay, and so do the frames that read them.
+    """
     params = {**fz.ALS_DEFAULTS, **als}
     path = path or model_path(spark, data_dir)
-    fz.als_fit(holdout_training(spark, data_dir), **params).write.mode("overwrite").parquet(path)
-    return read_model(spark, path)
+    version = f"{path}/version={time.time_ns()}"
+    fz.als_fit(holdout_training(spark, data_dir), **params).write.parquet(version)
+    return spark.read.parquet(version).select("side", "id", "features")
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("side", "id", "features")
+    """The latest saved factor table below ``path``; fails when there is none."""
+    versions = spark.read.parquet(path)
+    if "version" in versions.columns:
+        latest = versions.agg(F.max("version")).first()[0]
+        versions = versions.where(F.col("version") == latest)
+    return versions.select("side", "id", "features")
 
 
 def saved_or_fitted(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -47,7 +51,9 @@ def saved_or_fitted(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or model_path(spark, data_dir)
     try:
         return read_model(spark, path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return fit_and_save(spark, data_dir, path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.hashing import CLASSIC, SEEDED, HashFamily, random_family
 from ratewise.operators import evaluation as ev
 from ratewise.operators import similarity as sim
+from ratewise.operators.components import connected_components
 from ratewise.plans.cleaning import _VALID, distinct_users, loved_interactions, to_interactions
 from ratewise.sources import truth_pairs as tp
 from ratewise.sources.sinks import write_similar_pairs as _write_similar_pairs
@@ -323,6 +324,30 @@ def similar_titles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_titles_for_title(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """For a title page: similar titles with names and Jaccard, of one title or of every title."""
+    pairs = similar_items(spark, data_dir)
+    both = pairs.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("similar_item_id"), "jaccard").unionByName(
+        pairs.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("similar_item_id"), "jaccard")
+    )
+    if item_id is not None:
+        both = both.where(F.col("item_id") == item_id)
+    titles = read_titles(spark, data_dir).select(F.col("item_id").alias("similar_item_id"), F.col("title").alias("similar_title"))
+    return both.join(titles, "similar_item_id", "left").select("item_id", "similar_item_id", "similar_title", "jaccard")
+
+
+def title_groups(pairs: DataFrame) -> DataFrame:
+    """Groups of titles that chains of similar pairs connect: (item_id, group_id, group_size)."""
+    grouped = connected_components(pairs.select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
+    grouped = grouped.select(F.col("node").alias("item_id"), F.col("component").alias("group_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("item_id", "group_id", "group_size")
+
+
+def similar_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series and re-listings: the groups of the classic similar pairs."""
+    return title_groups(similar_items(spark, data_dir))
+
+
 def similar_items_job(spark: SparkSession, ratings_path: str, output_path: str, family: HashFamily = CLASSIC) -> DataFrame:
     """Run the search over the rating log at ``ratings_path`` and write its text output.
 

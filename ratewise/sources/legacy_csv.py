@@ -66,7 +66,8 @@ def read_ratings(rating_files: DataFrame, file_name: str) -> DataFrame:
     """One export read strictly: every data line parsed, the job fails on any malformed line.
 
     The failure is raised inside the tasks (``raise_error``), so no line is
-    brought to the driver to be checked.
+    brought to the driver to be checked. It is raised in a filter, so that a
+    count or a selection of some columns fails too.
     """
     lines = data_lines(rating_files.where(F.col("file_name") == F.lit(file_name)))
     parsed = parse_lines(lines)
@@ -82,12 +83,7 @@ def read_ratings(rating_files: DataFrame, file_name: str) -> DataFrame:
             )
         ),
     )
-    return parsed.select(
-        "line_no",
-        F.coalesce(checked.cast("long"), F.col("user_id")).alias("user_id"),
-        "item_id",
-        "rating",
-    )
+    return parsed.where(F.coalesce(checked.cast("boolean"), F.lit(True))).select("line_no", "user_id", "item_id", "rating")
 
 
 def rating_file_rejects(rating_files: DataFrame) -> DataFrame:

@@ -32,6 +32,13 @@ LOG_SCHEMA = (
 )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system Spark reads it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def log_stream(
     spark: SparkSession,
     source_dir: str,
@@ -40,9 +47,12 @@ def log_stream(
 ) -> DataFrame:
     """The rating log under ``source_dir`` as a streaming DataFrame.
 
-    ``pattern`` restricts the files read (for a folder that holds other
-    tables too).
+    ``pattern`` names the log in a folder that holds other tables too. A log
+    stored as a folder of part files is streamed from that folder; one stored as
+    a single file is picked by its name, as Spark streams folders only.
     """
+    if pattern and _is_folder(spark, f"{source_dir.rstrip('/')}/{pattern}"):
+        source_dir, pattern = f"{source_dir.rstrip('/')}/{pattern}", None
     reader = spark.readStream.schema(LOG_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
