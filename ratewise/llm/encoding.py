@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.sources.tables import read_table
 
-DOCS_PER_BLOCK = 4096
+DOCS_PER_BLOCK = 2048
 WORD_FILE = "word_bpe_49k.json"
 
 
@@ -118,7 +118,10 @@ def _texts(column: pa.Array) -> list[bytes]:
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, part in _by_block(batch):
-            words = list(set().union(*(t.split() for t in _texts(part.column("text")))))
+            found: set[bytes] = set()
+            for text in _texts(part.column("text")):
+                found.update(text.split())
+            words = list(found)
             blocks = pa.array(np.full(len(words), block, dtype=np.int64))
             yield pa.record_batch({"block": blocks, "word": pa.array(words, pa.binary())})
 
@@ -145,7 +148,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, docs_per_block: int = DOC
     rows = docs.select(_block(docs_per_block), F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def encode_words(batches):
-        encoder = word_encoder(vocabulary)
+        encoder = WordEncoder(vocabulary, most=400_000)  # of this task alone: no other task has its words
         for batch in batches:
             words = batch.column("word").cast(pa.binary()).to_pylist()
             ids = encoder.learn(words)
