@@ -69,9 +69,9 @@ def rating_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 class RatingFileIngest:
     """Restartable ingest of exports into a ratings table and a quarantine table.
 
-    Pending files (those not yet recorded as done) are processed in batches of
-    about ``files_per_batch`` files, chosen by a hash of the file name so that
-    no list of files passes through the driver. Each batch writes its good
+    Pending files (those not yet recorded as done) are processed together in one
+    pass over the lines, or in batches of about ``files_per_batch`` files chosen
+    by a hash of the file name. No list of files passes through the driver. Each batch writes its good
     rows and its malformed lines under its own ``batch_id`` partition and then
     records ``(batch_id, file_name)`` for its files in the ``done`` table; that
     record is the commit. Readers keep only rows of committed batches, so a
@@ -80,7 +80,7 @@ class RatingFileIngest:
     pending and adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_per_batch: int = 256):
+    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files_per_batch = files_per_batch
@@ -113,7 +113,7 @@ class RatingFileIngest:
         n_pending = pending.count()
         if n_pending == 0:
             return 0
-        n_batches = max(1, math.ceil(n_pending / self.files_per_batch))
+        n_batches = max(1, math.ceil(n_pending / (self.files_per_batch or n_pending)))
         bucket = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
         committed = 0
         for b in range(n_batches):

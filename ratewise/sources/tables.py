@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Version of the layout of persistent job state; a new layout starts fresh.
-STATE_LAYOUT = "ratewise-state-v1"
+STATE_LAYOUT = "ratewise-state-v2"
 
 RATING_LOG_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "loaded_at", "client"]
 

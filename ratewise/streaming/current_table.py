@@ -1,139 +1,113 @@
-"""A persistent current-ratings table maintained by merges of event batches.
+"""A persistent current-ratings table that grows by appending what each batch changes.
 
 Layout under ``root``:
 
-* ``current/``  the table, one row per (user_id, item_id), partitioned by a
-  hash bucket of the key. A merge rewrites only the buckets its batch touches
-  (Spark's dynamic partition overwrite), never the whole table.
-* ``changes/``  per committed batch, the keys whose current rating the batch
-  changed, with the old and new rating: the change log that running
-  per-user and per-title figures are aggregated from.
-* ``commits/``  one row per committed batch id; a batch is committed once its
-  change rows are written.
-* ``rejects/``  invalid events per batch, deduplicated by event id on read.
-
-A merge keeps, per key, the row with the greatest ``(rated_at, event_id)``.
-That is a maximum, so merging is idempotent and order-free: re-applying a
-batch after a failure changes nothing, and late events never overwrite newer
-ratings. Re-running a committed batch reuses its recorded changes, so the
-change log never counts a batch twice.
+* ``changes/``  the rows by which each batch changed a current rating, with the
+  old rating. The table itself is the greatest ``(rated_at, event_id)`` per key
+  over these rows, and running per-user and per-title figures are sums of them.
+* ``rejects/``  invalid events, deduplicated by event id on read.
+* ``commits/``  one row per finished batch, naming the attempt that wrote it.
+
+Every attempt at a batch writes folders of its own and counts only once its
+commit row exists. Nothing is rewritten, so a stop at any point loses nothing:
+the batch runs again and the unfinished attempt is ignored. Re-applying events
+that were merged before adds no rows, and late events never replace newer ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ratewise.functions.validation import event_reject_reason, is_valid_event
 from ratewise.sources.rating_log import CURRENT_COLUMNS, latest_per_pair
 
-CURRENT_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp, event_id bigint, bucket int"
 CHANGES_SCHEMA = (
     "user_id bigint, item_id bigint, rating double, rated_at timestamp, event_id bigint, "
-    "old_rating double, is_new boolean, batch_id bigint"
+    "old_rating double, is_new boolean, day date, batch_id bigint, attempt string"
 )
 REJECTS_SCHEMA = (
-    "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp, reason string, batch_id bigint"
+    "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp, reason string, attempt string"
 )
+COMMITS_SCHEMA = "batch_id bigint, attempt string"
 
 
-class CurrentRatingsTable:
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64, quarantine: bool = True):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.n_buckets = n_buckets
-        self.quarantine = quarantine
-
-    # ------------------------------------------------------------ locations
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
+def arrival_day() -> Column:
+    """UTC calendar day of ``loaded_at``; events without an arrival time come before all others."""
+    return F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
 
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+class CurrentRatingsTable:
+    def __init__(self, spark: SparkSession, root: str, quarantine: bool = True):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.quarantine = quarantine
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64("user_id", "item_id"), F.lit(self.n_buckets)).cast("int")
+    def _finished(self, kind: str, schema: str) -> DataFrame:
+        rows = read_or_empty(self.spark, f"{self.root}/{kind}", schema)
+        return rows.join(self.commits().select("attempt"), "attempt", "left_semi")
 
     # --------------------------------------------------------------- reads
     def current(self) -> DataFrame:
         """The table: user_id, item_id, rating, rated_at, event_id."""
-        return self._read(self.current_path, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+        return latest_per_pair(self.changes().select(*CURRENT_COLUMNS))
 
     def changes(self) -> DataFrame:
-        """Change rows of committed batches."""
-        changes = self._read(self.changes_path, CHANGES_SCHEMA)
-        return changes.join(self.commits(), "batch_id", "left_semi")
-
-    def commits(self) -> DataFrame:
-        return self._read(self.commits_path, "batch_id bigint")
+        """Change rows of finished batches."""
+        return self._finished("changes", CHANGES_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        rejects = self._read(self.rejects_path, REJECTS_SCHEMA)
-        return rejects.drop("batch_id").dropDuplicates(["event_id"])
+        return self._finished("rejects", REJECTS_SCHEMA).drop("attempt").dropDuplicates(["event_id"])
 
-    def is_committed(self, batch_id: int) -> bool:
-        return not self.commits().where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+    def commits(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/commits", COMMITS_SCHEMA)
 
-    # --------------------------------------------------------------- merge
-    def _overwrite_partitions(self, df: DataFrame, path: str, partition_col: str) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-        writer.parquet(path)
+    def next_batch(self) -> int:
+        """A batch id greater than those of all finished batches."""
+        last = self.commits().agg(F.max("batch_id")).first()[0]
+        return 0 if last is None else last + 1
 
+    # --------------------------------------------------------------- merge
     def merge(self, events: DataFrame, batch_id: int) -> None:
-        """Validate a batch of raw log rows and merge its valid events into the table."""
+        """Validate raw log rows and merge the valid ones, one arrival day after another.
+
+        The days of a batch are merged in a single job: a day's best event of a
+        key is a change if it beats the table and all earlier days of the batch.
+        """
+        if not self.commits().where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        attempt = f"a{uuid.uuid4().hex}"
         if self.quarantine:
-            rejects = events.withColumn("reason", event_reject_reason()).where(F.col("reason").isNotNull())
-            self._overwrite_partitions(
-                rejects.select(
-                    "event_id", "user_id", "item_id", "rating", "rated_at", "reason", F.lit(batch_id).alias("batch_id")
-                ),
-                self.rejects_path,
-                "batch_id",
-            )
-        if not self.is_committed(batch_id):
-            winners = latest_per_pair(events.where(is_valid_event()).select(*CURRENT_COLUMNS))
-            old = self.current().select(
-                "user_id", "item_id",
-                F.struct("rated_at", "event_id").alias("_old_key"),
-                F.col("rating").alias("old_rating"),
-            )
-            changed = (
-                winners.join(old, ["user_id", "item_id"], "left")
-                .where(F.col("_old_key").isNull() | (F.struct("rated_at", "event_id") > F.col("_old_key")))
-                .select(
-                    *CURRENT_COLUMNS,
-                    "old_rating",
-                    F.col("_old_key").isNull().alias("is_new"),
-                    F.lit(batch_id).cast("long").alias("batch_id"),
-                )
+            rejects = events.withColumn("reason", event_reject_reason()).where("reason is not null")
+            rejects.select("event_id", "user_id", "item_id", "rating", "rated_at", "reason").write.parquet(
+                f"{self.root}/rejects/attempt={attempt}"
             )
-            self._overwrite_partitions(changed, self.changes_path, "batch_id")
-            self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits_path)
-        self._apply_changes(batch_id)
-
-    def _apply_changes(self, batch_id: int) -> None:
-        changes = self._read(self.changes_path, CHANGES_SCHEMA).where(F.col("batch_id") == F.lit(batch_id))
-        new_rows = changes.select(*CURRENT_COLUMNS).withColumn("bucket", self._bucket())
-        touched = new_rows.select("bucket").distinct()
-        existing = self._read(self.current_path, CURRENT_SCHEMA).join(touched, "bucket", "left_semi")
-        merged = latest_per_pair(existing.select(*CURRENT_COLUMNS).unionByName(new_rows.select(*CURRENT_COLUMNS)))
-        # Materialise before overwriting the partitions the merge reads from.
-        merged = merged.withColumn("bucket", self._bucket()).checkpoint()
-        self._overwrite_partitions(merged, self.current_path, "bucket")
+        key, best = ["user_id", "item_id"], F.max(F.struct("rated_at", "event_id", "rating"))
+        valid = events.where(is_valid_event())
+        stored = self.changes().join(valid.select(*key), key, "left_semi").groupBy(*key).agg(best.alias("stored"))
+        earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        changed = (
+            valid.groupBy(*key, arrival_day().alias("day")).agg(best.alias("new"))
+            .withColumn("earlier", F.max("new").over(earlier_days))
+            .join(stored, key, "left")
+            .withColumn("old", F.greatest("earlier", "stored"))
+            .where("old is null or new > old")
+        )
+        changed.select(
+            *key, "new.rating", "new.rated_at", "new.event_id", F.col("old.rating").alias("old_rating"),
+            F.col("old").isNull().alias("is_new"), "day", F.lit(batch_id).cast("long").alias("batch_id"),
+        ).write.parquet(f"{self.root}/changes/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.root}/commits")

@@ -1,17 +1,13 @@
 """Day-by-day maintenance of the current ratings and of the similar-title pairs.
 
-The log is applied in rounds of consecutive UTC arrival days (``loaded_at``),
-in day order. A round's rows are selected with a range filter on
-``loaded_at`` that Parquet pushes into the scan. After a round commits, its
-days are recorded; a restart resumes after the last recorded day, and a round
-replayed after a failure changes nothing (see
-:class:`~ratewise.streaming.current_table.CurrentRatingsTable`).
-
-In steady state each run finds one new day, so every day is one merge. A
-backlog of many days is folded into rounds of at most ``days_per_merge``
-days: merging keeps a per-key maximum, so merging days one by one and merging
-them together give the same table, and the backlog costs a few merges instead
-of thousands.
+The log is applied by UTC arrival day (``loaded_at``), in day order. With each
+merged day its number of log rows is recorded. A run merges the days that are
+new or have gained rows since, so rows that reach an already merged day late are
+not missed, and a restart goes on after the last finished round.
+
+A steady daily run finds one new day. A backlog is merged in one round unless
+``days_per_merge`` bounds it; the table records its changes day by day either
+way (see :class:`~ratewise.streaming.current_table.CurrentRatingsTable`).
 """
 
 from __future__ import annotations
@@ -20,79 +16,70 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ratewise.functions.hashing import SEEDED, HashFamily
 from ratewise.operators import similarity as sim
-from ratewise.streaming.current_table import CurrentRatingsTable
+from ratewise.streaming.current_table import CurrentRatingsTable, arrival_day, read_or_empty
 
-EPOCH = datetime.date(1970, 1, 1)
+DAYS_SCHEMA = "day date, n_rows bigint, batch_id bigint"
 
-
-def _day_number(d: datetime.date) -> int:
-    return (d - EPOCH).days
+Round = list[tuple[datetime.date, int]]
 
 
 class DayRounds:
     """Arrival days of a log, what has been merged, and the rounds still to do."""
 
-    def __init__(self, spark: SparkSession, root: str, days_per_merge: int):
-        if days_per_merge < 1:
+    def __init__(self, spark: SparkSession, root: str, days_per_merge: int | None):
+        if days_per_merge is not None and days_per_merge < 1:
             raise ValueError("days_per_merge must be positive")
         self.spark = spark
         self.days_path = f"{root.rstrip('/')}/days"
         self.days_per_merge = days_per_merge
 
     def merged_days(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.days_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "day date, batch_id bigint")
+        return read_or_empty(self.spark, self.days_path, DAYS_SCHEMA)
 
-    def last_merged(self) -> datetime.date | None:
-        return self.merged_days().agg(F.max("day")).first()[0]
+    def last_batch(self) -> int | None:
+        return self.merged_days().agg(F.max("batch_id")).first()[0]
 
-    def pending_rounds(self, log: DataFrame) -> list[list[datetime.date]]:
-        """Arrival days after the last merged one, grouped into rounds (calendar days only reach the driver)."""
-        days = log.select(F.to_date("loaded_at").alias("day")).distinct()
-        last = self.last_merged()
-        if last is not None:
-            days = days.where(F.col("day") > F.lit(last))
-        ordered = sorted(r["day"] for r in days.collect())
-        return [ordered[i:i + self.days_per_merge] for i in range(0, len(ordered), self.days_per_merge)]
+    def pending_rounds(self, log: DataFrame) -> list[Round]:
+        """Days with rows not merged yet and their row counts, in rounds (only calendar days reach the driver)."""
+        merged = self.merged_days().groupBy("day").agg(F.max("n_rows").alias("merged"))
+        days = log.groupBy(arrival_day().alias("day")).agg(F.count("*").alias("n_rows")).join(merged, "day", "left")
+        ordered = sorted((r.day, r.n_rows) for r in days.where("merged is null or n_rows > merged").collect())
+        size = self.days_per_merge or max(1, len(ordered))
+        return [ordered[i : i + size] for i in range(0, len(ordered), size)]
 
-    def record(self, days: list[datetime.date], batch_id: int) -> None:
-        self.spark.createDataFrame([(d, batch_id) for d in days], "day date, batch_id bigint").write.mode(
-            "append"
-        ).parquet(self.days_path)
+    def record(self, days: Round, batch_id: int) -> None:
+        rows = [(day, n_rows, batch_id) for day, n_rows in days]
+        self.spark.createDataFrame(rows, DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(self.days_path)
 
 
-def rows_of_days(log: DataFrame, days: list[datetime.date]) -> DataFrame:
-    """Log rows whose loaded_at falls on one of ``days`` (consecutive arrival days)."""
-    start = datetime.datetime.combine(days[0], datetime.time(0), tzinfo=datetime.timezone.utc)
-    end = datetime.datetime.combine(days[-1] + datetime.timedelta(days=1), datetime.time(0), tzinfo=datetime.timezone.utc)
-    ts = F.col("loaded_at")
-    return log.where((ts >= F.lit(start)) & (ts < F.lit(end)))
+def rows_of_days(log: DataFrame, days: Round) -> DataFrame:
+    """Log rows that arrived on one of ``days``; the range of days is pushed into the scan."""
+    start = datetime.datetime.combine(days[0][0], datetime.time(0), tzinfo=datetime.timezone.utc)
+    end = datetime.datetime.combine(days[-1][0], datetime.time(0), tzinfo=datetime.timezone.utc) + datetime.timedelta(days=1)
+    loaded = F.col("loaded_at")
+    in_range = loaded.isNull() | ((loaded >= F.lit(start)) & (loaded < F.lit(end)))
+    return log.where(in_range & arrival_day().isin([day for day, _ in days]))
 
 
 class LogMerge:
     """Merge the rating log into a persistent current-ratings table, one arrival day after another."""
 
-    def __init__(self, spark: SparkSession, root: str, days_per_merge: int = 366, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, days_per_merge: int | None = None):
         self.spark = spark
-        self.table = CurrentRatingsTable(spark, root, n_buckets)
+        self.table = CurrentRatingsTable(spark, root)
         self.rounds = DayRounds(spark, root, days_per_merge)
 
     def run(self, log: DataFrame, max_rounds: int | None = None) -> int:
-        done = 0
-        for days in self.rounds.pending_rounds(log):
-            if max_rounds is not None and done >= max_rounds:
-                break
-            batch_id = _day_number(days[-1])
+        """Merge pending days; returns the number of rounds."""
+        rounds = self.rounds.pending_rounds(log)[:max_rounds]
+        for days in rounds:
+            batch_id = self.table.next_batch()
             self.table.merge(rows_of_days(log, days), batch_id)
             self.rounds.record(days, batch_id)
-            done += 1
-        return done
+        return len(rounds)
 
 
 class IncrementalSimilarItems:
@@ -106,7 +93,8 @@ class IncrementalSimilarItems:
     rater joins one of its titles and its Jaccard drops below the threshold.
     Signatures and pairs are written as a new version per round; the round's
     entry in the day log is the commit, and readers use the last committed
-    version.
+    version. New raters are those of every batch since that version, so a stop
+    between merging raters and writing pairs leaves none out.
     """
 
     def __init__(
@@ -117,7 +105,7 @@ class IncrementalSimilarItems:
         *,
         threshold: float = 0.5,
         rows_per_band: int = 2,
-        days_per_merge: int = 366,
+        days_per_merge: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -132,7 +120,7 @@ class IncrementalSimilarItems:
         return f"{self.root}/{kind}/v={batch_id}"
 
     def _last_version(self) -> int | None:
-        return self.rounds.merged_days().agg(F.max("batch_id")).first()[0]
+        return self.rounds.last_batch()
 
     def signatures(self, version: int | None = None) -> DataFrame:
         version = self._last_version() if version is None else version
@@ -149,10 +137,8 @@ class IncrementalSimilarItems:
     def _round(self, rows: DataFrame, batch_id: int) -> None:
         previous = self._last_version()
         self.raters.merge(rows, batch_id)
-        new_raters = (
-            self.raters.changes().where((F.col("batch_id") == F.lit(batch_id)) & F.col("is_new"))
-            .select("user_id", "item_id")
-        )
+        since = -1 if previous is None else previous
+        new_raters = self.raters.changes().where((F.col("batch_id") > since) & F.col("is_new")).select("user_id", "item_id")
         lowered = sim.minhash_signatures(new_raters, self.family).withColumnRenamed("signature", "_new")
         old_sigs = self.signatures(previous)
         size = self.family.size
@@ -163,7 +149,7 @@ class IncrementalSimilarItems:
             .otherwise(F.zip_with("signature", "_new", lambda a, b: F.least(a, b)))
             .alias("signature"),
         )
-        merged.write.mode("overwrite").parquet(self._version_path("signatures", batch_id))
+        merged.write.parquet(self._version_path("signatures", batch_id))
         sigs = self.spark.read.parquet(self._version_path("signatures", batch_id))
 
         touched = lowered.select("item_id")
@@ -185,15 +171,13 @@ class IncrementalSimilarItems:
             .join(touched.withColumnRenamed("item_id", "item_b"), "item_b", "left_anti")
             .select("item_a", "item_b", "jaccard")
         )
-        kept.unionByName(fresh).write.mode("overwrite").parquet(self._version_path("pairs", batch_id))
+        kept.unionByName(fresh).write.parquet(self._version_path("pairs", batch_id))
 
     def run(self, log: DataFrame, max_rounds: int | None = None) -> int:
-        done = 0
-        for days in self.rounds.pending_rounds(log):
-            if max_rounds is not None and done >= max_rounds:
-                break
-            batch_id = _day_number(days[-1])
+        """Apply pending days; returns the number of rounds."""
+        rounds = self.rounds.pending_rounds(log)[:max_rounds]
+        for days in rounds:
+            batch_id = self.raters.next_batch()
             self._round(rows_of_days(log, days), batch_id)
             self.rounds.record(days, batch_id)
-            done += 1
-        return done
+        return len(rounds)

@@ -20,11 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ratewise.functions.hashing import SEEDED, HashFamily
 from ratewise.functions.validation import is_valid_event
-from ratewise.streaming.current_table import CurrentRatingsTable
+from ratewise.streaming.current_table import CurrentRatingsTable, read_or_empty
 
 LOG_SCHEMA = (
     "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp, "
@@ -108,53 +107,30 @@ def running_item_raters(table: CurrentRatingsTable) -> DataFrame:
 class SignatureStream:
     """Per-title MinHash signatures maintained by a streaming min aggregation.
 
-    Spark keeps the running minima in its state store, keyed by title; each
-    micro-batch emits the titles whose signature changed (update mode) and
-    they replace the stored rows of ``signatures/`` (partitioned by a hash
-    bucket of the title, rewritten only where touched).
+    Spark keeps the running minima in its state store, keyed by title. Each
+    micro-batch appends the titles whose signature changed (update mode).
+    Minima only fall, so the signature of a title is the least value of each
+    position over its rows, and rows written twice after a failure do no harm.
     """
 
-    def __init__(self, spark: SparkSession, root: str, family: HashFamily = SEEDED, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, family: HashFamily = SEEDED):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table_path = f"{root.rstrip('/')}/signatures"
         self.family = family
-        self.n_buckets = n_buckets
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/signatures"
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("item_id"), F.lit(self.n_buckets)).cast("int")
+        self.minima = [f"min_{k}" for k in range(family.size)]
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.table_path).select("item_id", "signature")
-        except AnalysisException:
-            return self.spark.createDataFrame([], "item_id bigint, signature array<bigint>")
-
-    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
-        rows = updates.select(
-            "item_id", F.array(*[F.col(f"_m{k}") for k in range(self.family.size)]).alias("signature")
-        ).withColumn("bucket", self._bucket())
-        touched = rows.select("bucket").distinct()
-        try:
-            existing = self.spark.read.parquet(self.table_path).join(touched, "bucket", "left_semi")
-            kept = existing.join(rows.select("item_id"), "item_id", "left_anti").select("item_id", "signature", "bucket")
-        except AnalysisException:
-            kept = self.spark.createDataFrame([], "item_id bigint, signature array<bigint>, bucket int")
-        merged = kept.unionByName(rows).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            self.table_path
-        )
+        rows = read_or_empty(self.spark, self.table_path, ", ".join(["item_id bigint", *(f"{m} bigint" for m in self.minima)]))
+        least = rows.groupBy("item_id").agg(*[F.min(m).alias(m) for m in self.minima])
+        return least.select("item_id", F.array(*self.minima).alias("signature"))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         hashes = self.family.hash_columns(F.col("user_id"))
         agg = (
             stream.where(is_valid_event())
-            .select("item_id", *[h.alias(f"_h{k}") for k, h in enumerate(hashes)])
+            .select("item_id", *[h.cast("long").alias(m) for m, h in zip(self.minima, hashes)])
             .groupBy("item_id")
-            .agg(*[F.min(f"_h{k}").alias(f"_m{k}") for k in range(self.family.size)])
+            .agg(*[F.min(m).alias(m) for m in self.minima])
         )
-        builder = agg.writeStream.outputMode("update").foreachBatch(self._upsert)
-        run_until_caught_up(builder, checkpoint)
+        append = lambda rows, batch_id: rows.write.mode("append").parquet(self.table_path)
+        run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(append), checkpoint)
