@@ -3,9 +3,10 @@
 White space always ends a word of the vocabularies used here, so a text's ids
 are the ids of its white-space separated words in order. Encoding a word is far
 dearer than finding it, and a corpus repeats its words: documents are cut into
-blocks, each block's distinct words are shuffled by word, every distinct word is
-encoded once, and the ids go back to the blocks, where they are joined by
-position. Decoding joins ids to the vocabulary's pieces, a table whose size the
+blocks, each block's distinct words are shuffled by a hash of the word, every
+distinct word is encoded once, and the ids go back to the blocks, where they are
+joined by position. Words and ids travel as compressed lists, one for each block
+and hash part, which take far less room than a row for each word. Decoding joins ids to the vocabulary's pieces, a table whose size the
 vocabulary file fixes.
 """
 
@@ -16,16 +17,18 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.sources.tables import read_table
 
-DOCS_PER_BLOCK = 2048
+DOCS_PER_BLOCK = 4096
 WORD_FILE = "word_bpe_49k.json"
 
 
@@ -115,15 +118,37 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, part in _by_block(batch):
-            found: set[bytes] = set()
-            for text in _texts(part.column("text")):
-                found.update(text.split())
-            words = list(found)
-            blocks = pa.array(np.full(len(words), block, dtype=np.int64))
-            yield pa.record_batch({"block": blocks, "word": pa.array(words, pa.binary())})
+def _distinct_words(parts: int):
+    """Distinct words of each block and batch, in one list for each of ``parts`` hash parts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, rows in _by_block(batch):
+                found: set[bytes] = set()
+                for text in _texts(rows.column("text")):
+                    found.update(text.split())
+                words = sorted(found)  # neighbours share beginnings and compress well
+                part = np.fromiter(map(crc32, words), np.uint32, len(words)) % parts
+                order = np.argsort(part, kind="stable")
+                lists = [at for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(at)]
+                yield pa.record_batch(
+                    {
+                        "block": pa.array([block] * len(lists), pa.int64()),
+                        "part": pa.array([int(part[at[0]]) for at in lists], pa.int64()),
+                        "words": pa.array([zstandard.compress(b" ".join([words[i] for i in at])) for at in lists], pa.binary()),
+                    }
+                )
+
+    return find
+
+
+def _ids_by_word(lists: pa.Table) -> dict[bytes, bytes]:
+    """The ids of every word in some encoded lists."""
+    known: dict[bytes, bytes] = {}
+    for words, sizes, ids in zip(*(lists.column(c).to_pylist() for c in ("words", "sizes", "ids"))):
+        data, ends = zstandard.decompress(ids), np.cumsum(np.frombuffer(zstandard.decompress(sizes), "<u4"), dtype=np.int64).tolist()
+        known.update(zip(zstandard.decompress(words).split(b" "), [data[i:j] for i, j in zip([0, *ends], ends)]))
+    return known
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,14 +175,18 @@ def encode_documents(docs: DataFrame, vocabulary: str, docs_per_block: int = DOC
     def encode_words(batches):
         encoder = WordEncoder(vocabulary, most=400_000)  # of this task alone: no other task has its words
         for batch in batches:
-            words = batch.column("word").cast(pa.binary()).to_pylist()
-            ids = encoder.learn(words)
-            yield pa.record_batch(
-                {"block": batch.column("block"), "word": pa.array(words, pa.binary()), "ids": pa.array([ids[w] for w in words], pa.binary())}
-            )
+            sizes, ids = [], []
+            for packed in batch.column("words").to_pylist():
+                words = zstandard.decompress(packed).split(b" ")
+                known = encoder.learn(words)
+                found = [known[w] for w in words]
+                sizes.append(zstandard.compress(np.fromiter(map(len, found), "<u4", len(found)).tobytes()))
+                ids.append(zstandard.compress(b"".join(found)))
+            columns = {"block": batch.column("block"), "words": batch.column("words")}
+            yield pa.record_batch({**columns, "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
     def place(words: pa.Table, packed: pa.Table) -> pa.Table:
-        ids = dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist()))
+        ids = _ids_by_word(words)
         doc_ids, encoded = [], []
         for row in packed.column("docs").to_pylist():
             part = pa.ipc.open_stream(row).read_all().combine_chunks()
@@ -166,11 +195,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, docs_per_block: int = DOC
                 encoded += [b"".join([ids[w] for w in t.split()]) for t in _texts(text)]
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(encoded, pa.binary())})
 
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = (
         rows.select("block", "text")
-        .mapInArrow(_distinct_words, "block long, word binary")
-        .repartition("word")
-        .mapInArrow(encode_words, "block long, word binary, ids binary")
+        .mapInArrow(_distinct_words(parts), "block long, part long, words binary")
+        .repartition("part")
+        .mapInArrow(encode_words, "block long, words binary, sizes binary, ids binary")
     )
     packed = rows.mapInArrow(_pack, "block long, docs binary")
     return words.groupBy("block").cogroup(packed.groupBy("block")).applyInArrow(place, "doc_id long, ids binary")
