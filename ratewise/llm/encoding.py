@@ -114,8 +114,9 @@ def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield block, batch.filter(pc.equal(blocks, block))
 
 
-def _texts(column: pa.Array) -> list[bytes]:
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+def _texts(column: pa.Array) -> Iterator[bytes]:
+    """Texts one by one, so that no second copy of a whole batch is held."""
+    return (text.as_py() or b"" for text in column.cast(pa.binary()))
 
 
 def _distinct_words(parts: int):
