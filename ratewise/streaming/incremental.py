@@ -61,7 +61,8 @@ def rows_of_days(log: DataFrame, days: Round) -> DataFrame:
     end = datetime.datetime.combine(days[-1][0], datetime.time(0), tzinfo=datetime.timezone.utc) + datetime.timedelta(days=1)
     loaded = F.col("loaded_at")
     in_range = loaded.isNull() | ((loaded >= F.lit(start)) & (loaded < F.lit(end)))
-    return log.where(in_range & arrival_day().isin([day for day, _ in days]))
+    chosen = log.sparkSession.createDataFrame([(day,) for day, _ in days], "day date")
+    return log.where(in_range).join(chosen, arrival_day() == chosen.day, "left_semi")
 
 
 class LogMerge:
