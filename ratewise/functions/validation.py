@@ -37,12 +37,3 @@ def event_reject_reason(item_col: str = "item_id", rating_col: str = "rating") -
         .when(F.isnan(rating), F.lit("nan_rating"))
         .when(~on_half_star_scale(rating), F.lit("off_scale"))
     )
-
-
-def half_stars(rating: Column) -> Column:
-    """A half-star score as an exact integer count of half stars (1..10).
-
-    Sums of these integers are exact, which keeps zero correlations exactly
-    zero instead of a rounding residue.
-    """
-    return F.round(rating * 2).cast("long")

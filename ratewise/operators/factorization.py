@@ -14,6 +14,8 @@ sides and a dot product, so a saved model predicts without refitting.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from ratewise.sources.tables import state_root
 
 ALS_DEFAULTS = dict(rank=10, max_iter=10, reg=0.01, seed=42)
 
+#: Users and titles whose predictions one matrix product computes.
+TILE_ROWS = 2048
+
 _POS_BITS = 33
 
 
@@ -111,3 +116,42 @@ def als_predict(requests: DataFrame, factors: DataFrame) -> DataFrame:
         .join(itf, "item_id")
         .select("request_id", "user_id", "item_id", dot("_uf", "_if").alias("prediction"))
     )
+
+
+def top_unseen(factors: DataFrame, ratings: DataFrame, k: int = 10, *, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The ``k`` titles with the highest prediction that each user has not rated: (user_id, rank, item_id, prediction).
+
+    Users and titles are dealt into tiles of bounded size. A tile yields the best
+    few of its titles for each of its users, and these short lists are merged.
+    """
+    users = factors.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("features").alias("user_features"))
+    items = factors.where("side = 'item'").select(F.col("id").alias("item_id"), F.col("features").alias("item_features"))
+    user_tiles, item_tiles = (max(1, -(-side.count() // tile_rows)) for side in (users, items))
+    part = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    seen = ratings.groupBy("user_id", part("item_id", item_tiles).alias("item_tile")).agg(F.collect_set("item_id").alias("seen"))
+    users = users.withColumn("item_tile", every(item_tiles)).join(seen, ["user_id", "item_tile"], "left")
+    users = users.withColumn("user_tile", part("user_id", user_tiles))
+    items = items.withColumn("item_tile", part("item_id", item_tiles)).withColumn("user_tile", every(user_tiles))
+
+    def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "prediction": []})
+        ids = items["item_id"].to_numpy()
+        scores = np.stack(users["user_features"]) @ np.stack(items["item_features"]).T
+        for row, rated in enumerate(users["seen"]):
+            if rated is not None:
+                scores[row, np.isin(ids, rated)] = -np.inf
+        n = min(k, len(ids))
+        top = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+        found = {"user_id": np.repeat(users["user_id"].to_numpy(), n), "item_id": ids[top].ravel(), "prediction": np.take_along_axis(scores, top, 1).ravel()}
+        return pd.DataFrame(found).loc[lambda rows: np.isfinite(rows["prediction"])]
+
+    keys = ["user_tile", "item_tile"]
+    found = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(best, "user_id long, item_id long, prediction double")
+    order = F.struct((-F.col("prediction")).alias("order"), "item_id", "prediction")
+    merged = found.groupBy("user_id").agg(F.slice(F.sort_array(F.collect_list(order)), 1, k).alias("best"))
+    return merged.select("user_id", F.posexplode("best").alias("rank", "hit")).select(
+        "user_id", (F.col("rank") + 1).alias("rank"), F.col("hit.item_id").alias("item_id"), F.col("hit.prediction").alias("prediction")
+    )

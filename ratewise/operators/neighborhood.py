@@ -30,15 +30,19 @@ def _scaled(rating: Column, scale: int | None) -> Column:
     return F.round(rating * scale).cast("long")
 
 
-def co_ratings(train: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def co_ratings(train: DataFrame, *, users: DataFrame | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Both users' ratings of every title two users rated, one row per unordered user pair and title.
 
     Titles with more than ``block_size`` raters are split into blocks so that
-    no single task pairs all raters of a popular title.
+    no single task pairs all raters of a popular title. With ``users`` (one row
+    per user_id), only pairs that include one of them are made.
     """
-    pairs = pairs_within_groups(
-        train.select("item_id", "user_id", "rating"), ["item_id"], "user_id", ["rating"], block_size=block_size
-    )
+    rows, payload, wanted = train.select("item_id", "user_id", "rating"), ["rating"], None
+    if users is not None:
+        rows = rows.join(users.select("user_id", F.lit(True).alias("listed")), "user_id", "left")
+        rows, payload = rows.withColumn("listed", F.coalesce("listed", F.lit(False))), ["rating", "listed"]
+        wanted = lambda a, b: a["listed"] | b["listed"]
+    pairs = pairs_within_groups(rows, ["item_id"], "user_id", payload, block_size=block_size, pair_filter=wanted)
     return pairs.select(
         F.col("user_id_a").alias("user_a"),
         F.col("user_id_b").alias("user_b"),
@@ -118,24 +122,28 @@ def leave_one_out_deviation(train: DataFrame, stats: DataFrame, *, rating_scale:
     )
 
 
-def pair_neighbors(pairs: DataFrame, deviations: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """For distinct requested (user_id, item_id): every other rater of the title with a non-zero weight."""
+def pair_neighbors(pairs: DataFrame, deviations: DataFrame, weights: DataFrame) -> DataFrame:
+    """For distinct requested (user_id, item_id): every other rater of the title with a non-zero weight.
+
+    ``weights`` has each unordered pair of users once, the smaller id as user_a.
+    """
     raters = deviations.select(
         "item_id", F.col("user_id").alias("neighbor_id"), "rating", "deviation"
     )
     return (
         pairs.join(raters, "item_id")
         .where(F.col("neighbor_id") != F.col("user_id"))
-        .join(neighbors, ["user_id", "neighbor_id"])
+        .withColumns({"user_a": F.least("user_id", "neighbor_id"), "user_b": F.greatest("user_id", "neighbor_id")})
+        .join(nonzero_weights(weights).select("user_a", "user_b", "weight"), ["user_a", "user_b"])
         .select("user_id", "item_id", "neighbor_id", "weight", "rating", "deviation")
     )
 
 
-def request_neighbors(requests: DataFrame, stats: DataFrame, deviations: DataFrame, neighbors: DataFrame) -> DataFrame:
+def request_neighbors(requests: DataFrame, stats: DataFrame, deviations: DataFrame, weights: DataFrame) -> DataFrame:
     """Per request of a known user, each co-rater of the title with a non-zero weight."""
     known = requests.join(stats.select("user_id"), "user_id", "left_semi")
     pairs = known.select("user_id", "item_id").distinct()
-    per_pair = pair_neighbors(pairs, deviations, neighbors)
+    per_pair = pair_neighbors(pairs, deviations, weights)
     return known.select("request_id", "user_id", "item_id").join(per_pair, ["user_id", "item_id"]).select(
         "request_id", "user_id", "item_id", "neighbor_id", "weight", "rating", "deviation"
     )
@@ -175,17 +183,23 @@ def clamp_predictions(predictions: DataFrame, lo: float = 0.0, hi: float = 5.0)
 def user_based_cf(
     requests: DataFrame,
     train: DataFrame,
+    weights: DataFrame | None = None,
     *,
     block_size: int = DEFAULT_BLOCK_SIZE,
     rating_scale: int | None = RATING_SCALE,
 ) -> DataFrame:
-    """Predict every request of a known user from Pearson-weighted neighbours."""
+    """Predict every request of a known user from Pearson-weighted neighbours.
+
+    Saved ``weights`` (user_a, user_b, weight) are used as they are; without
+    them, the pairs that include a requesting user are weighed.
+    """
     from ratewise.operators.ratings import user_stats
 
     stats = user_stats(train, rating_scale=rating_scale)
-    weights = pearson_similarity(co_ratings(train, block_size=block_size), rating_scale=rating_scale)
-    neighbors = user_neighbors(weights)
+    if weights is None:
+        asking = requests.select("user_id").distinct()
+        weights = pearson_similarity(co_ratings(train, users=asking, block_size=block_size), rating_scale=rating_scale)
     deviations = leave_one_out_deviation(train, stats, rating_scale=rating_scale)
     pairs = requests.join(stats.select("user_id"), "user_id", "left_semi").select("user_id", "item_id").distinct()
-    offsets = weighted_offsets(pair_neighbors(pairs, deviations, neighbors))
+    offsets = weighted_offsets(pair_neighbors(pairs, deviations, weights))
     return predict(requests, stats, offsets)

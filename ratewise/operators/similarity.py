@@ -9,8 +9,7 @@ returns a false positive; hashing only costs recall.
 
 All stages are aggregations and equi-joins: signatures are one partial
 aggregate per title, candidates are a bucket self-join with hot buckets split
-into blocks (:mod:`ratewise.operators.pairs`), and verification joins rater
-lists, falling back to a row join for titles too popular to hold as one array.
+into blocks (:mod:`ratewise.operators.pairs`), and verification joins rater rows.
 """
 
 from __future__ import annotations
@@ -21,10 +20,6 @@ from pyspark.sql import functions as F
 from ratewise.functions.hashing import CLASSIC, HashFamily
 from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 
-# Titles with more raters than this are verified by joining rater rows
-# instead of intersecting in-memory arrays.
-DEFAULT_ARRAY_LIMIT = 10_000
-
 
 def to_interactions(ratings: DataFrame) -> DataFrame:
     """Binarise ratings: which users rated which titles, whatever the score."""
@@ -109,78 +104,46 @@ def lsh_bucket_sizes(bands: DataFrame) -> DataFrame:
     )
 
 
-def _overlap_by_rows(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
-    """n_common per pair by joining rater rows; safe for arbitrarily popular titles."""
-    ua = interactions.select(F.col("item_id").alias("item_a"), "user_id")
-    ub = interactions.select(F.col("item_id").alias("item_b"), "user_id")
-    common = (
-        pairs.select("item_a", "item_b")
-        .join(ua, "item_a")
-        .join(ub, ["item_b", "user_id"])
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_common"))
-    )
-    return pairs.join(common, ["item_a", "item_b"], "left").withColumn(
-        "n_common", F.coalesce("n_common", F.lit(0)).cast("long")
-    )
-
-
-def score_pairs(
-    pairs: DataFrame,
-    interactions: DataFrame,
-    *,
-    array_limit: int = DEFAULT_ARRAY_LIMIT,
-    min_jaccard: float | None = None,
-) -> DataFrame:
+def score_pairs(pairs: DataFrame, interactions: DataFrame, *, min_jaccard: float | None = None) -> DataFrame:
     """Exact overlap and Jaccard of each (item_a, item_b) pair.
 
     Adds ``n_a``, ``n_b`` (rater counts, 0 for unrated titles), ``n_common``
-    and ``jaccard`` (null when both rater sets are empty). Pairs whose titles
-    both have at most ``array_limit`` raters intersect sorted rater arrays;
-    the rest count common raters by a row join, so no list larger than the
-    limit is ever materialised.
+    and ``jaccard`` (null when both rater sets are empty). Each rater of the
+    pair's less rated title is looked up among the other's, as rows of a join:
+    the raters of a title are never gathered in one place.
 
     With ``min_jaccard`` set, pairs whose rater counts alone rule them out
     (Jaccard is at most ``min(n_a, n_b) / max(n_a, n_b)``) are dropped before
-    any intersection is computed; every pair that could reach the threshold
-    is kept.
+    any rater is looked up; every pair that could reach the threshold is kept.
     """
     sizes = item_sizes(interactions)
-    # Arrays are built only for titles under the limit; a popular title's
-    # raters are never gathered into one row.
-    small = item_users(
-        interactions.join(sizes.where(F.col("n_users") <= array_limit).select("item_id"), "item_id", "left_semi")
-    )
     sized = (
         pairs.join(sizes.select(F.col("item_id").alias("item_a"), F.col("n_users").alias("n_a")), "item_a", "left")
         .join(sizes.select(F.col("item_id").alias("item_b"), F.col("n_users").alias("n_b")), "item_b", "left")
-        .withColumn("n_a", F.coalesce("n_a", F.lit(0)).cast("long"))
-        .withColumn("n_b", F.coalesce("n_b", F.lit(0)).cast("long"))
+        .withColumns({n: F.coalesce(n, F.lit(0)).cast("long") for n in ("n_a", "n_b")})
     )
     if min_jaccard is not None:
         lo = F.least("n_a", "n_b").cast("double")
         hi = F.greatest("n_a", "n_b").cast("double")
         # The same division as in the final Jaccard, so that a pair exactly at the threshold stays.
         sized = sized.where(F.try_divide(lo, hi) >= F.lit(min_jaccard))
-    fits = (F.col("n_a") <= array_limit) & (F.col("n_b") <= array_limit)
-    by_array = (
-        sized.where(fits)
-        .join(small.select(F.col("item_id").alias("item_a"), F.col("users").alias("_ua")), "item_a", "left")
-        .join(small.select(F.col("item_id").alias("item_b"), F.col("users").alias("_ub")), "item_b", "left")
-        .withColumn(
-            "n_common",
-            F.when(
-                F.col("_ua").isNull() | F.col("_ub").isNull(), F.lit(0)
-            ).otherwise(F.size(F.array_intersect("_ua", "_ub"))).cast("long"),
-        )
-        .drop("_ua", "_ub")
+    a_is_less = F.col("n_a") <= F.col("n_b")
+    lookups = sized.select(
+        "item_a",
+        "item_b",
+        F.when(a_is_less, F.col("item_a")).otherwise(F.col("item_b")).alias("item_id"),
+        F.when(a_is_less, F.col("item_b")).otherwise(F.col("item_a")).alias("other"),
     )
-    by_rows = _overlap_by_rows(sized.where(~fits), interactions)
-    scored = by_array.unionByName(by_rows)
-    union = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    return scored.withColumn(
-        "jaccard", F.when(union > 0, F.col("n_common") / union).cast("double")
+    raters = interactions.select("item_id", "user_id")
+    common = (
+        lookups.join(raters, "item_id")
+        .join(raters.withColumnRenamed("item_id", "other"), ["other", "user_id"])
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("n_common"))
     )
+    scored = sized.join(common, ["item_a", "item_b"], "left").withColumn("n_common", F.coalesce("n_common", F.lit(0)).cast("long"))
+    union = F.col("n_a") + F.col("n_b") - F.col("n_common")
+    return scored.withColumn("jaccard", F.when(union > 0, F.col("n_common") / union).cast("double"))
 
 
 def lsh_scored_candidates(candidates: DataFrame, interactions: DataFrame, **kw) -> DataFrame:
@@ -200,13 +163,12 @@ def similar_items(
     threshold: float = 0.5,
     rows_per_band: int = 2,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    array_limit: int = DEFAULT_ARRAY_LIMIT,
 ) -> DataFrame:
     """The whole search: signatures, bands, candidates, exact verification, threshold."""
     signatures = minhash_signatures(interactions, family)
     bands = lsh_bands(signatures, rows_per_band, family.size)
     candidates = lsh_candidates(bands, block_size=block_size)
-    scored = score_pairs(candidates, interactions, array_limit=array_limit, min_jaccard=threshold)
+    scored = score_pairs(candidates, interactions, min_jaccard=threshold)
     return filter_similar(scored, threshold)
 
 
@@ -245,3 +207,21 @@ def jaccard_exact(
         F.col("item_id_b").alias("item_b"),
         jac.cast("double").alias("jaccard"),
     ).where(F.col("jaccard") >= F.lit(threshold))
+
+
+def item_based_recommendations(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Unrated titles similar to what a user rated: (user_id, item_id, n_similar, score).
+
+    ``score`` is the mean of the user's ratings of the similar titles, weighted
+    by Jaccard; low ratings count like high ones.
+    """
+    both = F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("similar"), "jaccard"),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("similar"), "jaccard"),
+    )
+    seen = ratings.select("user_id", "item_id", "rating")
+    found = seen.join(pairs.select(F.inline(both)), "item_id").select("user_id", F.col("similar").alias("item_id"), "rating", "jaccard")
+    return found.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti").groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_similar"),
+        (F.sum(F.col("jaccard") * F.col("rating")) / F.sum("jaccard")).alias("score"),
+    )

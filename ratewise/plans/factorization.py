@@ -8,8 +8,6 @@ saved factors without refitting.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,32 +16,25 @@ from ratewise.operators import evaluation as ev
 from ratewise.operators import factorization as fz
 from ratewise.plans.cleaning import current_ratings, holdout_training
 from ratewise.plans.neighborhood import user_based_cf, user_mean_predictions
+from ratewise.sources.csv_files import load_ratings, load_requests
 from ratewise.sources.sinks import write_predictions as _write_predictions
+from ratewise.sources.storage import latest_version, save_version, stored
 from ratewise.sources.tables import read_requests, state_path
 
+
 def model_path(spark: SparkSession, data_dir: str) -> str:
     return state_path(spark, "als_model", data_dir)
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, path: str | None = None, **als) -> DataFrame:
-    """Fit ALS on the training ratings and save the factor table as a new version below ``path``.
-
-    Earlier versions stay, and so do the frames that read them.
-    """
-    params = {**fz.ALS_DEFAULTS, **als}
-    path = path or model_path(spark, data_dir)
-    version = f"{path}/version={time.time_ns()}"
-    fz.als_fit(holdout_training(spark, data_dir), **params).write.parquet(version)
-    return spark.read.parquet(version).select("side", "id", "features")
+    """Fit ALS on the training ratings and save the factor table as a new version below ``path``."""
+    factors = fz.als_fit(holdout_training(spark, data_dir), **{**fz.ALS_DEFAULTS, **als})
+    return save_version(factors, path or model_path(spark, data_dir))
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
     """The latest saved factor table below ``path``; fails when there is none."""
-    versions = spark.read.parquet(path)
-    if "version" in versions.columns:
-        latest = versions.agg(F.max("version")).first()[0]
-        versions = versions.where(F.col("version") == latest)
-    return versions.select("side", "id", "features")
+    return latest_version(spark, path).select("side", "id", "features")
 
 
 def saved_or_fitted(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -72,6 +63,13 @@ def model_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return fz.als_predict(read_requests(spark, data_dir), fit_and_save(spark, data_dir))
 
 
+def user_top_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` unrated titles that every user is predicted to rate highest, fitted on all current ratings."""
+    ratings = current_ratings(spark, data_dir).select("user_id", "item_id", "rating")
+    factors = stored(fz.als_fit(ratings, **fz.ALS_DEFAULTS), "als_factors")
+    return fz.top_unseen(factors, ratings, k)
+
+
 def _scored(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:
     return ev.join_actuals(predictions, current_ratings(spark, data_dir))
 
@@ -122,21 +120,19 @@ def als_regularisation_sweep(spark: SparkSession, data_dir: str, regs: tuple[flo
     )
 
 
-def model_based_cf_job(spark: SparkSession, ratings_path: str, requests_path: str, output_path: str, model_out: str | None = None) -> dict[str, DataFrame]:
-    """The matrix-factorisation run: hold out, fit, predict, write text sorted by (user, item), evaluate."""
+def model_based_cf_job(spark: SparkSession, ratings_path: str, requests_path: str, output_path: str, model_out: str | None = None, *, csv: bool = False) -> dict[str, DataFrame]:
+    """The matrix-factorisation run: hold out, fit, predict, write text sorted by (user, item), evaluate.
+
+    With ``csv`` the inputs are CSV files or folders of them instead of Parquet tables.
+    """
     from ratewise.operators import ratings as rops
-    from ratewise.sources import rating_log as rl
 
-    current = rl.current_ratings(spark.read.parquet(ratings_path))
-    requests = spark.read.parquet(requests_path)
+    current = load_ratings(spark, ratings_path, csv)
+    requests = load_requests(spark, requests_path, csv)
     train = rops.holdout(current, requests).select("user_id", "item_id", "rating")
     factors = fz.als_fit(train, **fz.ALS_DEFAULTS)
-    if model_out:
-        factors.write.mode("overwrite").parquet(model_out)
-        factors = read_model(spark, model_out)
-    else:
-        factors = factors.checkpoint()
-    preds = fz.als_predict(requests, factors)
+    factors = save_version(factors, model_out) if model_out else stored(factors, "als_factors")
+    preds = stored(fz.als_predict(requests, factors), "als_predictions")
     _write_predictions(preds, output_path, ["user_id", "item_id"])
     scored = ev.join_actuals(preds, current)
     return {

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ratewise.operators import evaluation as ev
 from ratewise.operators import neighborhood as nb
 from ratewise.operators import ratings as rops
 from ratewise.plans.cleaning import CURRENT_RATINGS_SQL, HOLDOUT_TRAINING_SQL, current_ratings, holdout_training
+from ratewise.sources.csv_files import load_ratings, load_requests
 from ratewise.sources.sinks import prediction_lines, write_predictions as _write_predictions
+from ratewise.sources.storage import latest_version, save_version, stored
 from ratewise.sources.tables import read_requests, state_path
 
 # ------------------------------------------------- results stated in SQL
@@ -155,19 +158,34 @@ def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_similarity_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the non-zero weights as a Parquet table and return the table as read back.
+    """Save the non-zero weights as a new version of a table and return it as read back.
 
-    A later prediction run reads it with :func:`read_user_similarity` instead
-    of recomputing the weights.
+    :func:`user_based_predict_saved` predicts from it without correlating users again.
     """
-    if path is None:
-        path = state_path(spark, "user_similarity", data_dir)
-    nb.nonzero_weights(pearson_similarity(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return read_user_similarity(spark, path)
+    weights = nb.nonzero_weights(pearson_similarity(spark, data_dir))
+    return save_version(weights, path or state_path(spark, "user_similarity", data_dir))
 
 
 def read_user_similarity(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("user_a", "user_b", "n_common", "weight")
+    """The latest saved weights below ``path``; fails when there are none."""
+    return latest_version(spark, path).select("user_a", "user_b", "n_common", "weight")
+
+
+def user_based_predict_saved(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """User-based predictions from the saved weights.
+
+    Without ``path``, the weights saved for these tables are read; the first run saves them.
+    """
+    if path is not None:
+        weights = read_user_similarity(spark, path)
+    else:
+        try:
+            weights = read_user_similarity(spark, state_path(spark, "user_similarity", data_dir))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            weights = user_similarity_table(spark, data_dir)
+    return nb.user_based_cf(read_requests(spark, data_dir), holdout_training(spark, data_dir), weights)
 
 
 def leave_one_out_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,22 +198,22 @@ def _parts(spark: SparkSession, data_dir: str):
     train = holdout_training(spark, data_dir)
     requests = read_requests(spark, data_dir)
     stats = rops.user_stats(train)
-    neighbors = nb.user_neighbors(nb.pearson_similarity(nb.co_ratings(train)))
+    weights = nb.pearson_similarity(nb.co_ratings(train, users=requests.select("user_id").distinct()))
     deviations = nb.leave_one_out_deviation(train, stats)
-    return train, requests, stats, neighbors, deviations
+    return requests, stats, weights, deviations
 
 
 def request_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, every co-rater of the title with a non-zero weight."""
-    _, requests, stats, neighbors, deviations = _parts(spark, data_dir)
-    return nb.request_neighbors(requests, stats, deviations, neighbors)
+    requests, stats, weights, deviations = _parts(spark, data_dir)
+    return nb.request_neighbors(requests, stats, deviations, weights)
 
 
 def weighted_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct requested pair, the weighted mean of neighbours' deviations."""
-    _, requests, stats, neighbors, deviations = _parts(spark, data_dir)
+    requests, stats, weights, deviations = _parts(spark, data_dir)
     pairs = requests.join(stats.select("user_id"), "user_id", "left_semi").select("user_id", "item_id").distinct()
-    return nb.weighted_offsets(nb.pair_neighbors(pairs, deviations, neighbors)).select(
+    return nb.weighted_offsets(nb.pair_neighbors(pairs, deviations, weights)).select(
         "user_id", "item_id", "offset", "n_neighbors"
     )
 
@@ -242,10 +260,10 @@ def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_based_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions, scored rows and RMSE for neighbour-based and fallback predictions."""
-    offsets = weighted_offsets(spark, data_dir).select("user_id", "item_id", F.lit("neighbors").alias("kind"))
-    preds = user_based_cf(spark, data_dir).join(offsets, ["user_id", "item_id"], "left").withColumn(
-        "kind", F.coalesce("kind", F.lit("fallback"))
-    )
+    offsets = stored(weighted_offsets(spark, data_dir), "weighted_offsets")
+    preds = nb.predict(read_requests(spark, data_dir), user_stats(spark, data_dir), offsets)
+    kinds = offsets.select("user_id", "item_id", F.lit("neighbors").alias("kind"))
+    preds = preds.join(kinds, ["user_id", "item_id"], "left").withColumn("kind", F.coalesce("kind", F.lit("fallback")))
     actual = current_ratings(spark, data_dir).select("user_id", "item_id", "rating")
     rows = preds.join(actual, ["user_id", "item_id"], "left")
     diff = F.col("rating") - F.col("prediction")
@@ -274,25 +292,24 @@ def write_predictions(spark: SparkSession, data_dir: str, path: str | None = Non
     """Write user-based predictions as text lines in request order; return (request_id, line)."""
     if path is None:
         path = state_path(spark, "user_based_predictions_text", data_dir)
-    preds = user_based_cf(spark, data_dir)
+    preds = stored(user_based_cf(spark, data_dir), "user_based_predictions")
     _write_predictions(preds, path, ["request_id"])
     return prediction_lines(preds).select("request_id", "line")
 
 
-def user_based_cf_job(spark: SparkSession, ratings_path: str, requests_path: str, output_path: str) -> dict[str, DataFrame]:
+def user_based_cf_job(spark: SparkSession, ratings_path: str, requests_path: str, output_path: str, weights_path: str | None = None, *, csv: bool = False) -> dict[str, DataFrame]:
     """The user-based prediction run: hold out, predict, write the text output, evaluate.
 
     Returns the predictions (as written), their evaluation and their error
-    histogram.
+    histogram. ``weights_path`` names saved weights to predict from; with ``csv``
+    the inputs are CSV files or folders of them instead of Parquet tables.
     """
-    from ratewise.sources import rating_log as rl
-
-    current = rl.current_ratings(spark.read.parquet(ratings_path))
-    requests = spark.read.parquet(requests_path)
+    current = load_ratings(spark, ratings_path, csv)
+    requests = load_requests(spark, requests_path, csv)
     train = rops.holdout(current, requests).select("user_id", "item_id", "rating")
-    preds = nb.user_based_cf(requests, train)
-    path = output_path
-    _write_predictions(preds, path, ["request_id"])
+    weights = read_user_similarity(spark, weights_path) if weights_path else None
+    preds = stored(nb.user_based_cf(requests, train, weights), "user_based_predictions")
+    _write_predictions(preds, output_path, ["request_id"])
     scored = ev.join_actuals(preds, current)
     return {
         "predictions": preds,

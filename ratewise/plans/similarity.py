@@ -14,10 +14,11 @@ from ratewise.functions.hashing import CLASSIC, SEEDED, HashFamily, random_famil
 from ratewise.operators import evaluation as ev
 from ratewise.operators import similarity as sim
 from ratewise.operators.components import connected_components
-from ratewise.plans.cleaning import _VALID, distinct_users, loved_interactions, to_interactions
+from ratewise.plans.cleaning import _VALID, CURRENT_RATINGS_SQL, current_ratings, distinct_users, loved_interactions, to_interactions
 from ratewise.sources import truth_pairs as tp
+from ratewise.sources.csv_files import load_ratings
 from ratewise.sources.sinks import write_similar_pairs as _write_similar_pairs
-from ratewise.sources.tables import read_editor_pairs, read_table, read_titles
+from ratewise.sources.tables import read_editor_pairs, read_titles
 
 BAND_WIDTHS = (1, 2, 3, 4, 6, 12)
 
@@ -152,6 +153,13 @@ LSH_BAND_SWEEP_SQL = "\nUNION ALL\n".join(
     for r in BAND_WIDTHS
 )
 
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""WITH r AS ({CURRENT_RATINGS_SQL}), p AS ({SIMILAR_ITEMS_SQL}),
+s AS (SELECT item_a AS rated, item_b AS item_id, jaccard FROM p UNION ALL SELECT item_b, item_a, jaccard FROM p)
+SELECT r.user_id, s.item_id, count(*) AS n_similar, sum(s.jaccard * r.rating) / sum(s.jaccard) AS score
+FROM r JOIN s ON s.rated = r.item_id
+WHERE NOT EXISTS (SELECT 1 FROM r o WHERE o.user_id = r.user_id AND o.item_id = s.item_id)
+GROUP BY r.user_id, s.item_id"""
+
 
 # ------------------------------------------------------------------- jobs
 
@@ -250,17 +258,21 @@ def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, found pairs and recall of the classic search for every band width dividing 12."""
     inter = to_interactions(spark, data_dir)
     signatures = sim.minhash_signatures(inter, CLASSIC)
-    tagged = None
-    for r in BAND_WIDTHS:
-        cands = sim.lsh_candidates(sim.lsh_bands(signatures, r, CLASSIC.size)).withColumn(
-            "rows_per_band", F.lit(r)
-        )
-        tagged = cands if tagged is None else tagged.unionByName(cands)
-    scores = sim.score_pairs(tagged.select("item_a", "item_b").distinct(), inter).select(
-        "item_a", "item_b", "jaccard"
+    # Titles that share a wider band also share one of a single value, so one search finds all candidates.
+    widest = sim.lsh_candidates(sim.lsh_bands(signatures, 1, CLASSIC.size))
+    scores = (
+        sim.score_pairs(widest, inter)
+        .join(signatures.select(F.col("item_id").alias("item_a"), F.col("signature").alias("_sa")), "item_a")
+        .join(signatures.select(F.col("item_id").alias("item_b"), F.col("signature").alias("_sb")), "item_b")
     )
+
+    def shares_band(r: int):
+        bands = F.sequence(F.lit(0), F.lit(CLASSIC.size // r - 1))
+        return F.exists(bands, lambda t: F.slice("_sa", t * r + 1, r) == F.slice("_sb", t * r + 1, r))
+
+    widths_shared = F.array_compact(F.array(*[F.when(shares_band(r), F.lit(r)) for r in BAND_WIDTHS]))
     per_width = (
-        tagged.join(scores, ["item_a", "item_b"])
+        scores.select("jaccard", F.explode(widths_shared).alias("rows_per_band"))
         .groupBy("rows_per_band")
         .agg(
             F.count(F.lit(1)).alias("candidates"),
@@ -348,29 +360,26 @@ def similar_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_groups(similar_items(spark, data_dir))
 
 
-def similar_items_job(spark: SparkSession, ratings_path: str, output_path: str, family: HashFamily = CLASSIC) -> DataFrame:
-    """Run the search over the rating log at ``ratings_path`` and write its text output.
+def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the unrated titles similar to rated ones, scored by the user's ratings of those."""
+    return sim.item_based_recommendations(current_ratings(spark, data_dir), similar_items(spark, data_dir))
+
+
+def similar_items_job(spark: SparkSession, ratings_path: str, output_path: str, family: HashFamily = CLASSIC, *, csv: bool = False) -> DataFrame:
+    """Run the search over the ratings at ``ratings_path`` and write its text output.
 
-    Reads the log through the current-ratings cleaning, writes one
+    The ratings are a rating log, or with ``csv`` CSV files. Writes one
     ``a, b, jaccard`` line per pair sorted by pair (replacing earlier output)
     and returns the pairs as read back from the written lines.
     """
-    from ratewise.sources import rating_log as rl
-
-    log = spark.read.parquet(ratings_path)
-    pairs = sim.similar_items(sim.to_interactions(rl.current_ratings(log)), family)
+    pairs = sim.similar_items(sim.to_interactions(load_ratings(spark, ratings_path, csv)), family)
     _write_similar_pairs(pairs, output_path)
     return _read_similar_lines(spark, output_path)
 
 
-def similar_items_eval_job(spark: SparkSession, ratings_path: str, editor_pairs_path: str, output_path: str) -> DataFrame:
+def similar_items_eval_job(spark: SparkSession, ratings_path: str, editor_pairs_path: str, output_path: str, *, csv: bool = False) -> DataFrame:
     """Run the classic search, write its output and return its precision and recall."""
-    from ratewise.sources import rating_log as rl
-
-    log = spark.read.parquet(ratings_path)
-    pairs = sim.similar_items(sim.to_interactions(rl.current_ratings(log)), CLASSIC)
-    _write_similar_pairs(pairs, output_path)
-    written = _read_similar_lines(spark, output_path)
+    written = similar_items_job(spark, ratings_path, output_path, csv=csv)
     truth = tp.read_truth_pairs(spark.read.parquet(editor_pairs_path))
     return ev.pair_metrics(ev.pair_confusion(written, truth))
 
@@ -381,7 +390,3 @@ def _read_similar_lines(spark: SparkSession, path: str) -> DataFrame:
         parts[0].cast("long").alias("item_a"), parts[1].cast("long").alias("item_b"),
         parts[2].cast("double").alias("jaccard"),
     )
-
-
-def read_table_for(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)

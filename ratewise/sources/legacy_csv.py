@@ -47,6 +47,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_user_items(lines: DataFrame) -> DataFrame:
+    """Add the first two fields as ids and the first reject reason to data lines."""
+    fields = F.split(F.col("line"), ",", -1)
+    user, item = (F.when(f.rlike(_INTEGER), f.try_cast("long")) for f in (_trim(F.get(fields, k)) for k in range(2)))
+    reason = (
+        F.when(F.size(fields) < 2, F.lit("too_few_fields"))
+        .when(user.isNull(), F.lit("bad_user_id"))
+        .when(item.isNull(), F.lit("bad_item_id"))
+    )
+    return lines.select("*", user.alias("user_id"), item.alias("item_id"), reason.alias("reason"))
+
+
+def strict(parsed: DataFrame, place: Column) -> DataFrame:
+    """Parsed lines, of which none may be malformed: the job fails and names the ``place``.
+
+    The failure is raised inside the tasks (``raise_error``), so no line is
+    brought to the driver to be checked. It is raised in a filter, so that a
+    count or a selection of some columns fails too.
+    """
+    message = F.concat(F.lit("malformed line in "), place, F.lit(" ("), F.col("reason"), F.lit(")"))
+    failure = F.when(F.col("reason").isNotNull(), F.raise_error(message))
+    return parsed.where(F.coalesce(failure.cast("boolean"), F.lit(True)))
+
+
 def data_lines(rating_files: DataFrame) -> DataFrame:
     """Every line but each file's header (line 1)."""
     return rating_files.where(F.col("line_no") > 1)
@@ -63,27 +87,10 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def read_ratings(rating_files: DataFrame, file_name: str) -> DataFrame:
-    """One export read strictly: every data line parsed, the job fails on any malformed line.
-
-    The failure is raised inside the tasks (``raise_error``), so no line is
-    brought to the driver to be checked. It is raised in a filter, so that a
-    count or a selection of some columns fails too.
-    """
+    """One export read strictly: every data line parsed, the job fails on any malformed line."""
     lines = data_lines(rating_files.where(F.col("file_name") == F.lit(file_name)))
-    parsed = parse_lines(lines)
-    checked = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(
-            F.concat(
-                F.lit(f"malformed line in {file_name}: line "),
-                F.col("line_no").cast("string"),
-                F.lit(" ("),
-                F.col("reason"),
-                F.lit(")"),
-            )
-        ),
-    )
-    return parsed.where(F.coalesce(checked.cast("boolean"), F.lit(True))).select("line_no", "user_id", "item_id", "rating")
+    place = F.concat(F.lit(f"{file_name}: line "), F.col("line_no").cast("string"))
+    return strict(parse_lines(lines), place).select("line_no", "user_id", "item_id", "rating")
 
 
 def rating_file_rejects(rating_files: DataFrame) -> DataFrame:

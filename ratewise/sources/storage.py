@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.sources.tables import state_root
 
@@ -23,3 +25,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_version(df: DataFrame, path: str) -> DataFrame:
+    """``df`` saved as a new version below ``path`` and read back.
+
+    Earlier versions stay, and so do the frames that read them.
+    """
+    version = f"{path}/version={time.time_ns()}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest table saved below ``path``; fails when there is none."""
+    versions = spark.read.parquet(path)
+    if "version" not in versions.columns:
+        return versions
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")

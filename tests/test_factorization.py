@@ -52,3 +52,27 @@ def test_dense_index_handles_64_bit_ids(spark):
     idx = fz.dense_index(ids, "user_id", "u").collect()
     assert sorted(r.u for r in idx) == list(range(51))
     assert len({r.user_id for r in idx}) == 51
+
+
+@pytest.mark.parametrize("tile_rows", [7, 2048])
+def test_top_unseen_finds_the_missing_titles(rank3, tile_rows):
+    ratings = rank3[0]
+    train = ratings.where("(user_id + item_id) % 10 != 0")
+    factors = fz.als_fit(train, **fz.ALS_DEFAULTS).checkpoint()
+    top = fz.top_unseen(factors, train, 10, tile_rows=tile_rows)
+    rows = top.join(ratings, ["user_id", "item_id"]).orderBy("user_id", "rank").collect()
+    assert len(rows) == top.count() == 60 * 4
+    assert all((r.user_id + r.item_id) % 10 == 0 for r in rows)
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4] * 60
+    assert all(a.prediction >= b.prediction for a, b in zip(rows, rows[1:]) if a.user_id == b.user_id)
+    assert math.sqrt(sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows)) < 0.05
+
+
+def test_comparison_and_sweep_score_the_same_requests(spark, sf_small):
+    from ratewise.plans import factorization
+
+    methods = {r.method: r for r in factorization.model_comparison(spark, sf_small).collect()}
+    sweep = {r.reg: r for r in factorization.als_regularisation_sweep(spark, sf_small).collect()}
+    assert set(methods) == {"user_mean", "user_based", "als"} and set(sweep) == {0.01, 0.1}
+    assert methods["user_mean"].n == methods["user_based"].n >= methods["als"].n == sweep[0.01].n == sweep[0.1].n > 0
+    assert all(0 < r.rmse < 5 for r in [*methods.values(), *sweep.values()])

@@ -42,6 +42,7 @@ CASES = [
     (S.similar_items_eval, S.SIMILAR_ITEMS_EVAL_SQL),
     (S.truth_pair_scores, S.TRUTH_PAIR_SCORES_SQL),
     (S.similar_titles_report, S.SIMILAR_TITLES_REPORT_SQL),
+    (S.item_based_recommendations, S.ITEM_BASED_RECOMMENDATIONS_SQL),
     (N.user_profiles, N.USER_PROFILES_SQL),
     (N.user_stats, N.USER_STATS_SQL),
     (N.co_ratings, N.CO_RATINGS_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (N.request_neighbors, N.REQUEST_NEIGHBORS_SQL),
     (N.weighted_offsets, N.WEIGHTED_OFFSETS_SQL),
     (N.user_based_cf, N.USER_BASED_CF_SQL),
+    (N.user_based_predict_saved, N.USER_BASED_CF_SQL),
     (N.user_based_cf_clamped, N.USER_BASED_CF_CLAMPED_SQL),
     (N.user_mean_predictions, N.USER_MEAN_PREDICTIONS_SQL),
     (N.user_based_evaluation, N.USER_BASED_EVALUATION_SQL),

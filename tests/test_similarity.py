@@ -85,15 +85,14 @@ def test_blocked_pairs_equal_plain_pairs(spark):
         assert got == want
 
 
-def test_array_and_row_overlap_agree(spark):
+def test_overlap_of_every_pair(spark):
     rng = random.Random(3)
     raters = {i: sorted(rng.sample(range(40), rng.randrange(1, 30))) for i in range(1, 25)}
     inter = interactions(spark, raters)
     pairs = spark.createDataFrame([(a, b) for a in raters for b in raters if a < b] + [(1, 999)], "item_a long, item_b long")
-    by_array = {tuple(r) for r in sim.score_pairs(pairs, inter).select("item_a", "item_b", "n_common", "jaccard").collect()}
-    by_rows = {tuple(r) for r in sim.score_pairs(pairs, inter, array_limit=0).select("item_a", "item_b", "n_common", "jaccard").collect()}
-    assert by_array == by_rows
-    for a, b, k, j in by_array:
+    scored = sim.score_pairs(pairs, inter).select("item_a", "item_b", "n_common", "jaccard").collect()
+    assert len(scored) == pairs.count()
+    for a, b, k, j in scored:
         ua, ub = set(raters.get(a, [])), set(raters.get(b, []))
         assert k == len(ua & ub)
         assert j == (len(ua & ub) / len(ua | ub) if ua | ub else None)
