@@ -87,10 +87,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         starts.append((row.cell, before // PAGES_PER_SHARD))
         before += row.n
     shard_of = pages.sparkSession.createDataFrame(starts or [(0, 0)], "cell long, shard long")
-    rows = pages.withColumns({"digest": F.sha1("payload"), "n_bytes": F.length("payload"), "cell": cell}).join(F.broadcast(shard_of), "cell")
-    rows = rows.join(revisits, ["page_id", "digest"], "left").withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
+    # A row that says what a page refers to sorts before the page, so payloads are shuffled only once.
+    rows = pages.withColumns({"digest": F.sha1("payload"), "n_bytes": F.length("payload"), "refers_to": F.lit(None).cast("long")})
+    rows = rows.unionByName(revisits, allowMissingColumns=True).withColumn("cell", cell).join(F.broadcast(shard_of), "cell")
     rows = rows.select("shard", "page_id", "url", "payload", "n_bytes", "digest", "refers_to")
-    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").isNull(), "url")
 
     def write(batches):
         import pyarrow as pa
@@ -98,6 +99,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         files, root = _filesystem(folder)
         files.create_dir(root)
         attempt, out, shard, number, done = uuid.uuid4().hex, None, None, 0, []
+        revisit = {}
 
         def close():
             out.close()
@@ -105,6 +107,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
+                if row[6] is not None:
+                    revisit = {(row[1], row[5]): row[6]}
+                    continue
                 if out is not None and (row[0] != shard or size >= file_bytes):
                     close()
                     out, number = None, number + 1 if row[0] == shard else 0
@@ -112,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
                     shard, records, size = row[0], 0, 0
                     temporary = f"{attempt}-{len(done)}.tmp"
                     out = files.open_output_stream(f"{root}/{temporary}", compression=None)
-                member = _record(row[1], row[2], row[3], row[4], row[5], row[6])
+                member = _record(row[1], row[2], row[3], row[4], row[5], revisit.get((row[1], row[5])))
                 out.write(member)
                 records, size = records + 1, size + len(member)
         if out is not None:
@@ -173,7 +178,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    return manifest.select("name").repartition("name").mapInArrow(read, schema)
+    # A stated number of partitions keeps small lists of large files from ending in one task.
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
