@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -175,6 +176,27 @@ def test_license_lines_are_found(spark):
     assert found == {(1, 2, "Apache-2.0"), (2, 0, "MIT")}
 
 
+def test_license_texts_headers_and_notices_are_found_within_texts(spark):
+    before, after = prose(60, 80) + "\n", "\n" + prose(61, 80)
+    wrap = lambda text, width: "\n".join("# " + line for line in textwrap.wrap(text, width))
+    texts = {name: known[-1] for name, known in licenses.TEMPLATES.items() if len(known[-1]) > 900}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(texts)
+    cases = [(before + wrap(text, 60) + after, {(1, name)}) for name, text in texts.items()]
+    cases += [(before + wrap(text, 50) + after, {(1, name)}) for name, text in licenses.HEADERS.items()]
+    cases += [
+        ('Licensed under the Apache License, Version 2.0 (the "License");', {(0, "Apache-2.0")}),
+        ("This work is licensed under the GNU General Public License, version 2.", {(0, "GPL-2.0")}),
+        ("This work is licensed under the GNU General Public License, version 4.", set()),
+        (before + prose(62, 9) + " released under\nthe MIT License. " + after, {(1, "MIT")}),
+        ("Released under the MIT License.\n" * 3 + "Licensed under CC BY-NC 4.0.", {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-NC-4.0")}),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in licenses.license_notices(table).collect():
+        found[r.doc_id].add((r.line, r.license))
+    assert [found[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_pipeline_stages_return_documents(spark, sf_small):
     kept = spark.read.parquet(f"{sf_small}/documents.parquet")
     columns, n = kept.columns, kept.count()
