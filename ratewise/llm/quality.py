@@ -2,9 +2,9 @@
 
 Base rules count words, symbols, repeated lines and repeated three-word runs.
 The main rule compares two histograms of a text, of character classes and of its
-language's common words, with those of all documents in that language, by
-Jensen-Shannon distance. Texts too short for a histogram to mean anything are
-not judged by it.
+language's common words and all others, with those of all documents in that
+language, by Jensen-Shannon distance. Texts too short for a histogram to mean
+anything are not judged by it.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ COMMON_WORDS = {
 }
 MIN_WORDS = 50
 MIN_CHARS = 200
-MIN_COMMON_WORDS = 30
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.65
+MAX_WORD_DISTANCE = 0.2
+#: Over the square root of a text's number of words: how far chance alone takes a good text from its language's words.
+WORD_CHANCE = 2.2
 
 _SPACE = "[\\x20\\x09-\\x0D]+"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -35,6 +36,10 @@ def _hits_of(word: str) -> Column:
     return F.size(F.filter("_hits", lambda w: w == word)).cast("double")
 
 
+def _others_than(words: list[str]) -> Column:
+    return (F.size("_words") - F.size(F.filter("_hits", lambda w: w.isin(words)))).cast("double")
+
+
 def _histograms(docs: DataFrame) -> DataFrame:
     """``docs`` with its words, the language group and both histograms, as arrays of counts."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -48,7 +53,7 @@ def _histograms(docs: DataFrame) -> DataFrame:
     hits = F.filter("_words", lambda w: (F.length(w) <= longest) & F.lower(w).isin(every))
     split = split.withColumn("_hits", F.transform(hits, F.lower))
     per_language = [
-        F.when(F.col("_lang") == lang, F.array(*[_hits_of(word) for word in words]))
+        F.when(F.col("_lang") == lang, F.array(*[_hits_of(word) for word in words], _others_than(words)))
         for lang, words in COMMON_WORDS.items()
     ]
     rest = F.greatest(F.lit(0), F.col("_chars") - F.col("_upper") - F.col("_digits") - F.col("_marks"))
@@ -62,11 +67,11 @@ def _histograms(docs: DataFrame) -> DataFrame:
 
 def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Summed histograms of all documents by language: one row per supported language and one for the rest."""
-    width = max(len(words) for words in COMMON_WORDS.values())
+    bins = {lang: len(words) + 1 for lang, words in COMMON_WORDS.items()}
     sums = [F.sum(F.get("_classes", F.lit(i))).alias(f"class_{i}") for i in range(4)]
-    sums += [F.sum(F.get("_common", F.lit(i))).alias(f"word_{i}") for i in range(width)]
+    sums += [F.sum(F.get("_common", F.lit(i))).alias(f"word_{i}") for i in range(max(bins.values()))]
     rows = _histograms(docs.select("text", "lang")).groupBy("_lang").agg(*sums).collect()
-    return {r._lang: ([r[f"class_{i}"] for i in range(4)], [r[f"word_{i}"] or 0.0 for i in range(len(COMMON_WORDS.get(r._lang, [])))]) for r in rows}
+    return {r._lang: ([r[f"class_{i}"] for i in range(4)], [r[f"word_{i}"] or 0.0 for i in range(bins.get(r._lang, 0))]) for r in rows}
 
 
 def _distance(counts: str, references: dict[str, list[float]]) -> Column:
@@ -119,10 +124,11 @@ def judge(docs: DataFrame) -> DataFrame:
         {
             "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
             "class_distance": F.when(F.col("word_chars") >= MIN_CHARS, classes),
-            "word_distance": F.when(F.size("_hits") >= MIN_COMMON_WORDS, words),
+            "word_distance": F.when(F.col("n_words") >= MIN_WORDS, words),
         }
     )
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
+    most = F.greatest(F.lit(MAX_WORD_DISTANCE), WORD_CHANCE / F.sqrt(F.greatest(F.lit(1), F.col("n_words"))))
+    near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= most)
     out = out.withColumn("kept", ~F.col("base_failed") & near)
     added = [*_COUNTS, "base_failed", "class_distance", "word_distance", "kept"]
     # A generated row keeps later filters on these columns from being computed anew inside the expressions above.

@@ -86,6 +86,16 @@ def test_quality_counts_equal_a_plain_count(docs):
         assert not (r.base_failed and r.kept) and r.sentence == "clash"
 
 
+def test_quality_rejects_long_texts_without_common_words(spark):
+    common = quality.COMMON_WORDS["en"]
+    sentence = lambda i, n: " ".join(w if k % 4 else common[(i + k // 4) % len(common)] for k, w in enumerate(prose(i, n).split()))
+    rows = [(i, sentence(i, 60 + 10 * i), "en") for i in range(40)]
+    rows += [(100 + i, prose(i, 60 + 40 * i) + " the of and to", "en") for i in (2, 9, 25)] + [(200, prose(1, 200), None), (201, "the list", "en")]
+    verdicts = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, r in verdicts.items() if r.kept} == {*range(40), 200}
+    assert not any(verdicts[i].base_failed for i in (102, 109, 125)) and verdicts[201].word_distance is None
+
+
 def test_near_duplicates_share_a_class(spark, docs):
     base = prose(50, 300).split()
     edited = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(10, 290, 20)]
