@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
+from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, join_group_values, pairs_across, pairs_within_groups
 
 # Ratings are multiples of 1 / RATING_SCALE (half stars).
 RATING_SCALE = 2
@@ -106,7 +106,7 @@ def leave_one_out_deviation(train: DataFrame, stats: DataFrame, *, rating_scale:
     ``loo_mean`` and ``deviation`` are null for a user with a single rating.
     ``stats`` is :func:`ratewise.operators.ratings.user_stats` of ``train``.
     """
-    joined = train.join(stats.select("user_id", "n", "total"), "user_id")
+    joined = join_group_values(train, stats.select("user_id", "n", "total"), "user_id", "item_id")
     if rating_scale is None:
         others = F.col("total") - F.col("rating")
     else:
@@ -122,16 +122,17 @@ def leave_one_out_deviation(train: DataFrame, stats: DataFrame, *, rating_scale:
     )
 
 
-def pair_neighbors(pairs: DataFrame, deviations: DataFrame, weights: DataFrame) -> DataFrame:
+def pair_neighbors(pairs: DataFrame, deviations: DataFrame, weights: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """For distinct requested (user_id, item_id): every other rater of the title with a non-zero weight.
 
     ``weights`` has each unordered pair of users once, the smaller id as user_a.
+    The requests and raters of a popular title meet in blocks of ``block_size``.
     """
     raters = deviations.select(
         "item_id", F.col("user_id").alias("neighbor_id"), "rating", "deviation"
     )
     return (
-        pairs.join(raters, "item_id")
+        pairs_across(pairs, raters, "item_id", "user_id", "neighbor_id", block_size=block_size)
         .where(F.col("neighbor_id") != F.col("user_id"))
         .withColumns({"user_a": F.least("user_id", "neighbor_id"), "user_b": F.greatest("user_id", "neighbor_id")})
         .join(nonzero_weights(weights).select("user_a", "user_b", "weight"), ["user_a", "user_b"])
@@ -201,5 +202,5 @@ def user_based_cf(
         weights = pearson_similarity(co_ratings(train, users=asking, block_size=block_size), rating_scale=rating_scale)
     deviations = leave_one_out_deviation(train, stats, rating_scale=rating_scale)
     pairs = requests.join(stats.select("user_id"), "user_id", "left_semi").select("user_id", "item_id").distinct()
-    offsets = weighted_offsets(pair_neighbors(pairs, deviations, weights))
+    offsets = weighted_offsets(pair_neighbors(pairs, deviations, weights, block_size=block_size))
     return predict(requests, stats, offsets)

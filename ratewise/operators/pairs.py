@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1024
 #: Tasks over which the rows of a large group are spread while they learn its size.
 SALTS = 64
+#: Copies of a group's values where every group, large or small, has them.
+SPREAD = 16
 
 
 def group_sizes(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -32,6 +34,47 @@ def group_sizes(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_n"))
 
 
+def _salt(member, n: int = SALTS) -> Column:
+    """A number below ``n`` by which the rows of one group are spread."""
+    return F.pmod(F.xxhash64(member, F.lit(1)), F.lit(n)).cast("long")
+
+
+def _every_salt(n: int = SALTS) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
+def join_group_values(rows: DataFrame, values: DataFrame, key: str, member: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per ``key``.
+
+    A plain join sends all rows of a key to one task. Here ``member``, a column
+    that differs within a group, spreads them over :data:`SPREAD` tasks, each of
+    which gets its own copy of the key's values.
+    """
+    copies = values.withColumn("_salt", _every_salt(SPREAD))
+    return rows.withColumn("_salt", _salt(member, SPREAD)).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def pairs_across(left: DataFrame, right: DataFrame, key: str, left_member: str, right_member: str, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Every row of ``left`` with every row of ``right`` that has its ``key``, large groups in blocks.
+
+    A group with more than ``block_size`` rows on a side is cut into blocks of
+    about that size by a hash of the side's member column, and every block of
+    one side meets every block of the other as a join key of its own.
+    """
+    sides = [left.select(key, F.lit(1).alias("_l"), F.lit(0).alias("_r")), right.select(key, F.lit(0).alias("_l"), F.lit(1).alias("_r"))]
+    blocks = sides[0].union(sides[1]).groupBy(key).agg(*[F.ceil(F.sum(c) / F.lit(block_size)).cast("int").alias(c) for c in ("_l", "_r")])
+    blocks = blocks.where("_l > 1 or _r > 1").select(key, *[F.greatest(F.lit(1), c).alias(c) for c in ("_l", "_r")])
+    blocks = blocks.withColumn("_salt", _every_salt())
+
+    def placed(side: DataFrame, member: str, own: str, other: str) -> DataFrame:
+        found = side.withColumn("_salt", _salt(member)).join(blocks, [key, "_salt"], "left")
+        own_block = F.pmod(F.xxhash64(member), F.coalesce(own, F.lit(1)).cast("long")).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return found.select(*side.columns, own_block.alias(f"{own}_block"), every.alias(f"{other}_block"))
+
+    return placed(left, left_member, "_l", "_r").join(placed(right, right_member, "_r", "_l"), [key, "_l_block", "_r_block"]).drop("_l_block", "_r_block")
+
+
 def pairs_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -59,9 +102,9 @@ def pairs_within_groups(
     # Only groups that need blocks have a size here, once per salt, so that the
     # rows of a hot group meet it in many tasks.
     sizes = group_sizes(df, group_cols).where(F.col("_group_n") > block_size)
-    sizes = sizes.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    sizes = sizes.withColumn("_salt", _every_salt())
     blocked = (
-        df.withColumn("_salt", F.pmod(F.xxhash64(F.col(member_col), F.lit(1)), F.lit(SALTS)).cast("long"))
+        df.withColumn("_salt", _salt(member_col))
         .join(sizes, [*group_cols, "_salt"], "left")
         .withColumn("_group_n", F.coalesce("_group_n", F.lit(1)))
         .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_group_n") / F.lit(block_size))).cast("int"))

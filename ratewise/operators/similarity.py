@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.hashing import CLASSIC, HashFamily
-from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
+from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, join_group_values, pairs_within_groups
 
 
 def to_interactions(ratings: DataFrame) -> DataFrame:
@@ -116,12 +116,11 @@ def score_pairs(pairs: DataFrame, interactions: DataFrame, *, min_jaccard: float
     (Jaccard is at most ``min(n_a, n_b) / max(n_a, n_b)``) are dropped before
     any rater is looked up; every pair that could reach the threshold is kept.
     """
-    sizes = item_sizes(interactions)
-    sized = (
-        pairs.join(sizes.select(F.col("item_id").alias("item_a"), F.col("n_users").alias("n_a")), "item_a", "left")
-        .join(sizes.select(F.col("item_id").alias("item_b"), F.col("n_users").alias("n_b")), "item_b", "left")
-        .withColumns({n: F.coalesce(n, F.lit(0)).cast("long") for n in ("n_a", "n_b")})
-    )
+    sizes, sized = item_sizes(interactions), pairs
+    for side, other in (("a", "b"), ("b", "a")):
+        counts = sizes.select(F.col("item_id").alias(f"item_{side}"), F.col("n_users").alias(f"n_{side}"))
+        sized = join_group_values(sized, counts, f"item_{side}", f"item_{other}", "left")
+    sized = sized.withColumns({n: F.coalesce(n, F.lit(0)).cast("long") for n in ("n_a", "n_b")})
     if min_jaccard is not None:
         lo = F.least("n_a", "n_b").cast("double")
         hi = F.greatest("n_a", "n_b").cast("double")
@@ -186,7 +185,7 @@ def jaccard_exact(
     n_b)``. Surviving pairs are counted with a partial aggregate.
     """
     sizes = item_sizes(interactions)
-    rows = interactions.join(sizes, "item_id")
+    rows = join_group_values(interactions, sizes, "item_id", "user_id")
 
     def size_ok(a, b):
         lo = F.least(a["n_users"], b["n_users"])
