@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,6 +119,36 @@ def als_predict(requests: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
+def fold_in(ratings: DataFrame, factors: DataFrame, reg: float = ALS_DEFAULTS["reg"]) -> DataFrame:
+    """Factors of users whom a saved model does not know, from their ratings and its titles: (side, id, features).
+
+    They minimise the squared error over the user's ``n`` ratings of known titles
+    plus ``reg * n`` times the factors' squares, as in fitting. The sums of these
+    equations are aggregated in Spark, and each user's are solved on their own.
+    Users who rated no known title get no row.
+    """
+    titles = factors.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
+    first = titles.select(F.size("features").alias("rank")).first()
+    rank = first["rank"] if first else 0
+    rows, columns = np.triu_indices(rank)
+    value = lambda i: F.col("features")[int(i)]
+    sums = ratings.join(titles, "item_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(value(i) * value(j)) for i, j in zip(rows, columns)]).cast("array<double>").alias("squares"),
+        F.array(*[F.sum(value(i) * F.col("rating")) for i in range(rank)]).cast("array<double>").alias("targets"),
+    )
+
+    @F.arrow_udf("array<double>")
+    def solve(n: pa.Array, squares: pa.Array, targets: pa.Array) -> pa.Array:
+        left = np.zeros((len(n), rank, rank))
+        left[:, rows, columns] = left[:, columns, rows] = squares.flatten().to_numpy().reshape(len(n), -1)
+        left += reg * n.to_numpy()[:, None, None] * np.eye(rank)
+        found = np.linalg.solve(left, targets.flatten().to_numpy().reshape(len(n), rank, 1))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * rank, pa.int32()), pa.array(found.ravel()))
+
+    return sums.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), solve("n", "squares", "targets").alias("features"))
+
+
 def top_unseen(factors: DataFrame, ratings: DataFrame, k: int = 10, *, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``k`` titles with the highest prediction that each user has not rated: (user_id, rank, item_id, prediction).
 

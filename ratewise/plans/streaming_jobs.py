@@ -16,6 +16,7 @@ from ratewise.sources.sinks import write_similar_pairs as _write_similar_pairs
 from ratewise.sources.tables import read_rating_log, state_path
 from ratewise.streaming.current_table import CurrentRatingsTable
 from ratewise.streaming.incremental import IncrementalSimilarItems, LogMerge
+from ratewise.streaming.weekly import WeeklyPopularity
 from ratewise.streaming.rating_stream import (
     SignatureStream,
     log_stream,
@@ -35,6 +36,10 @@ FROM ({CURRENT_RATINGS_SQL}) GROUP BY user_id"""
 STREAMING_ITEM_RATERS_SQL = f"""SELECT item_id, count(DISTINCT user_id) AS n_raters, max(rated_at) AS last_rated_at
 FROM rating_log WHERE {_VALID} GROUP BY item_id"""
 
+STREAMING_WEEKLY_POPULARITY_SQL = f"""SELECT CAST(date_trunc('week', rated_at) AS DATE) AS week, item_id,
+  count(*) AS n_ratings, count(DISTINCT user_id) AS n_raters, avg(rating) AS mean_rating
+FROM (SELECT DISTINCT ON (event_id) * FROM rating_log WHERE {_VALID}) GROUP BY ALL"""
+
 
 def write_similar_pairs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the classic similar pairs as sorted ``a, b, jaccard`` lines; return the lines."""
@@ -85,3 +90,11 @@ def streaming_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFram
     job = SignatureStream(spark, root)
     job.run(log_stream(spark, data_dir, LOG_FILE_PATTERN), f"{root}/_stream_checkpoint")
     return job.read()
+
+
+def streaming_weekly_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating of each title and week, kept by a stream; the figures once caught up."""
+    root = state_path(spark, "weekly_popularity", data_dir)
+    job = WeeklyPopularity(spark, root)
+    job.run(log_stream(spark, data_dir, LOG_FILE_PATTERN), f"{root}/_stream_checkpoint")
+    return job.read()

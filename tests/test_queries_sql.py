@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ratewise.plans import cleaning as C
+from ratewise.plans import curation as K
 from ratewise.plans import legacy as L
 from ratewise.plans import neighborhood as N
 from ratewise.plans import similarity as S
@@ -63,6 +64,9 @@ CASES = [
     (N.request_coverage, N.REQUEST_COVERAGE_SQL),
     (L.rating_file_rejects, L.RATING_FILE_REJECTS_SQL),
     (L.read_ratings, L.READ_RATINGS_SQL),
+    (K.point_in_time_features, K.POINT_IN_TIME_FEATURES_SQL),
+    (K.reconcile_rating_exports, K.RECONCILE_RATING_EXPORTS_SQL),
+    (K.lockstep_rater_groups, K.LOCKSTEP_RATER_GROUPS_SQL),
 ]
 
 
