@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.hashing import CLASSIC, HashFamily
 from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, join_group_values, pairs_within_groups
+from ratewise.sources.storage import stored
 
 
 def to_interactions(ratings: DataFrame) -> DataFrame:
@@ -208,6 +209,36 @@ def jaccard_exact(
     ).where(F.col("jaccard") >= F.lit(threshold))
 
 
+def rare_raters(interactions: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """For each title, the rarest of its raters, of whom similar titles must share one: (item_id, user_id, n_users).
+
+    Order all users by the number of titles they rated. Two titles with Jaccard
+    similarity of at least ``threshold`` then share a user among the first
+    ``(1 - threshold) * n + 1`` of each one's ``n`` raters. The end of that part
+    comes from a quantile sketch with some margin, so that a popular title is
+    never sorted in one place; the part may be longer than needed, never shorter.
+    """
+    # A fraction drawn from the id tells apart users who rated equally many titles.
+    active = distinct_users(interactions).select("user_id", (F.col("n_items") + F.pmod(F.xxhash64("user_id"), F.lit(1 << 20)) / (1 << 20)).alias("activity"))
+    rows = join_group_values(interactions.select("user_id", "item_id"), active, "user_id", "item_id")
+    part = F.percentile_approx("activity", F.lit(min(1.0, 1 - threshold + 0.01)), F.lit(10_000)).alias("last")
+    ends = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users"), part)
+    return join_group_values(rows, ends, "item_id", "user_id").where("activity <= last").select("item_id", "user_id", "n_users")
+
+
+def jaccard_by_rare_raters(interactions: DataFrame, threshold: float = 0.5, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The pairs of :func:`jaccard_exact`, from titles that share one of their rare raters.
+
+    A bulk account or an avid user is among the rare raters of few titles, so
+    their long lists of titles are not paired with each other.
+    """
+    sized = lambda a, b: F.least(a["n_users"], b["n_users"]) / F.greatest(a["n_users"], b["n_users"]) >= F.lit(threshold)
+    rare = stored(rare_raters(interactions, threshold), "rare_raters")
+    met = pairs_within_groups(rare, ["user_id"], "item_id", ["n_users"], block_size=block_size, pair_filter=sized)
+    candidates = met.select(F.col("item_id_a").alias("item_a"), F.col("item_id_b").alias("item_b")).distinct()
+    return filter_similar(score_pairs(candidates, interactions, min_jaccard=threshold), threshold)
+
+
 def item_based_recommendations(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Unrated titles similar to what a user rated: (user_id, item_id, n_similar, score).
 

@@ -18,6 +18,7 @@ from ratewise.plans.cleaning import _VALID, CURRENT_RATINGS_SQL, current_ratings
 from ratewise.sources import truth_pairs as tp
 from ratewise.sources.csv_files import load_ratings
 from ratewise.sources.sinks import write_similar_pairs as _write_similar_pairs
+from ratewise.sources.storage import stored
 from ratewise.sources.tables import read_editor_pairs, read_titles
 
 BAND_WIDTHS = (1, 2, 3, 4, 6, 12)
@@ -230,6 +231,12 @@ def jaccard_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.jaccard_exact(to_interactions(spark, data_dir), 0.5)
 
 
+def similar_titles_exact(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """All pairs of :func:`jaccard_exact`, found through rare raters instead of every user's full list of titles."""
+    interactions = stored(to_interactions(spark, data_dir), "interactions")
+    return sim.jaccard_by_rare_raters(interactions, threshold)
+
+
 def _with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table to every row of ``df`` (equi-join on a constant)."""
     return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")

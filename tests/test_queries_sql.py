@@ -34,6 +34,7 @@ CASES = [
     (S.similar_items_seeded, S.SIMILAR_ITEMS_SEEDED_SQL),
     (S.similar_loved_items, S.SIMILAR_LOVED_ITEMS_SQL),
     (S.jaccard_exact, S.JACCARD_EXACT_SQL),
+    (S.similar_titles_exact, S.JACCARD_EXACT_SQL),
     (S.lsh_bucket_sizes, S.LSH_BUCKET_SIZES_SQL),
     (S.lsh_recall_by_family, S.LSH_RECALL_BY_FAMILY_SQL),
     (S.lsh_band_sweep, S.LSH_BAND_SWEEP_SQL),

@@ -147,3 +147,18 @@ def test_size_bound_keeps_every_qualifying_pair(spark):
         full = {(r.item_a, r.item_b) for r in sim.score_pairs(pairs, inter).where(F.col("jaccard") >= t).collect()}
         bounded = {(r.item_a, r.item_b) for r in sim.score_pairs(pairs, inter, min_jaccard=t).where(F.col("jaccard") >= t).collect()}
         assert full == bounded
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+def test_rare_raters_miss_no_pair(spark, threshold):
+    rng = random.Random(6)
+    rows = {(1, item) for item in range(120)}  # a bulk account
+    for family in range(30):
+        fans = rng.sample(range(2, 400), rng.choice([1, 2, 3, 8, 40]))
+        for item in range(4 * family, 4 * family + 4):
+            rows |= {(user, item) for user in fans if rng.random() < 0.85}
+    interactions = spark.createDataFrame(sorted(rows), "user_id long, item_id long")
+    exact = {tuple(r) for r in sim.jaccard_exact(interactions, threshold).collect()}
+    assert exact and {tuple(r) for r in sim.jaccard_by_rare_raters(interactions, threshold).collect()} == exact
+    # Two titles with enough raters of their own do not meet through the bulk account.
+    assert sim.rare_raters(interactions, threshold).where("user_id = 1 and n_users > 10").count() <= (0 if threshold > 0.3 else 40)
