@@ -17,7 +17,8 @@ to it than ``1 - u``; for two texts, the similarity is at most
 Exact copies are one text from the start. In a bucket every text is compared
 with the bucket's pivot, another one in each band; only where that leaves a
 bucket in several classes are its texts compared across these classes, so a
-large group of copies costs a few comparisons per text.
+large group of copies costs a few comparisons per text. These texts meet in
+blocks of bounded size, in which each text is read once for all its partners.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.text import PUNCTUATION, hash_words, mix, shingles, slices
 from ratewise.operators.components import connected_components
-from ratewise.operators.pairs import pairs_within_groups
 from ratewise.sources.storage import stored
 from ratewise.sources.tables import read_table
 
@@ -42,6 +42,9 @@ SAMPLES_PER_BAND = 3
 FREQUENCY_BUCKETS = 1 << 18
 
 LEAST_RARITY = 0.8
+#: Texts, and their bytes, of a bucket that form one block.
+BLOCK_TEXTS = 128
+BLOCK_BYTES = 8 << 20
 
 _ROW_SHIFT = np.uint64(48)
 _SHINGLE_MASK = np.uint64((1 << 48) - 1)
@@ -183,6 +186,51 @@ def _similarity(rarity) -> Column:
     return compare(F.col("text_a"), F.col("text_b"))
 
 
+def similarities(texts: pa.Array, rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every two of some texts, as a matrix with zeros on its diagonal."""
+    parts, at = [], 0
+    for part in slices(texts):
+        rows, values, counts = counted_shingles(part)
+        parts.append((rows + at, values, counts * rarity[_bucket(values)]))
+        at += len(part)
+    rows, values, weights = (np.concatenate(column) for column in zip(*parts))
+    total = np.bincount(rows, weights, minlength=at)
+    order = np.argsort(values, kind="stable")
+    rows, values, weights = rows[order], values[order], weights[order]
+    shared, one, apart = np.zeros(at * at), np.arange(len(rows)), 0
+    while len(one):  # equal shingles stand together; pair those that stand 1, 2, 3 … apart
+        apart += 1
+        one = one[: np.searchsorted(one, len(rows) - apart)]
+        one = one[values[one] == values[one + apart]]
+        shared += np.bincount(rows[one] * at + rows[one + apart], np.minimum(weights[one], weights[one + apart]), minlength=at * at)
+    shared = shared.reshape(at, at)
+    shared = shared + shared.T
+    return shared / np.maximum(total[:, None] + total - shared, 1e-9)
+
+
+def _links_within(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Pairs (a, b, similarity) of similar members of a bucket that differ in ``part``.
+
+    ``members`` has bucket, member and part; ``texts`` has doc_id and text. Every
+    block of a bucket meets every other, so that no task holds a whole large bucket.
+    """
+    rows = stored(members.join(texts.withColumnRenamed("doc_id", "member"), "member"), "texts")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
+    rows = rows.join(stored(rows.groupBy("bucket").agg(blocks.alias("blocks")), "blocks"), "bucket")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("member"), F.col("blocks").cast("long")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, part = group.column("member").to_numpy(), group.column("part").to_numpy()
+        found = similarities(group.column("text"), rarity.value)
+        a, b = np.nonzero((found >= threshold) & (ids[:, None] < ids) & (part[:, None] != part))
+        return pa.table({"a": pa.array(ids[a]), "b": pa.array(ids[b]), "similarity": pa.array(found[a, b])})
+
+    keys = [F.col("bucket"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    linked = rows.groupBy(*keys).applyInArrow(compare, "a long, b long, similarity double")
+    return stored(linked.dropDuplicates(["a", "b"]), "links")
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Class of every document: (doc_id, class_id), named by the class's least doc_id.
 
@@ -221,19 +269,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     classes = connected_components(linked)
 
     placed = members.join(classes.withColumnRenamed("node", "member"), "member", "left")
-    placed = placed.select("bucket", "member", "unlike", F.col("pivot.member").alias("pivot"), F.coalesce("component", "member").alias("part"))
+    placed = placed.select("bucket", "member", F.col("pivot.member").alias("pivot"), F.coalesce("component", "member").alias("part"))
     mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    rest = stored(placed.where("member != pivot").drop("pivot").join(stored(mixed, "mixed"), "bucket"), "rest")
-    across = pairs_within_groups(
-        rest,
-        ["bucket"],
-        "member",
-        ["part", "unlike"],
-        pair_filter=lambda a, b: (a["part"] != b["part"]) & (a["unlike"] + b["unlike"] <= most),
-    )
-    across = stored(across.select(F.col("member_a").alias("a"), F.col("member_b").alias("b")).distinct(), "pairs")
+    rest = placed.where("member != pivot").drop("pivot").join(stored(mixed, "mixed"), "bucket")
+    across = _links_within(rest, candidates, rarity, threshold)
     if not across.isEmpty():
-        classes = connected_components(linked.select("a", "b").union(links(across).select("a", "b")))
+        classes = connected_components(linked.union(across).select("a", "b"))
 
     named = stored(
         texts.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("class")),
