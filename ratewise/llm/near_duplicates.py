@@ -289,7 +289,7 @@ def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> Da
     Rows without doc_id stay. Rows that repeat a doc_id and its text are one document.
     """
     extra = duplicate_classes(docs, threshold).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{column}`") for column in docs.columns]).dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,17 +131,19 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> DataFrame:
 
     The noise depends on doc_id and ``seed`` alone, so a repeated run selects the
     same documents; rows that repeat a doc_id and text share their fate. Null and
-    empty texts have weight 0 (a ratio of 1). Columns of ``docs`` that bear one of
+    empty texts, and others without n-grams, have weight 0 (a ratio of 1) and are
+    never selected. Columns of ``docs`` that bear one of
     these names are replaced.
     """
     spark = docs.sparkSession
     ratios = spark.sparkContext.broadcast(fit_log_ratios(docs, labels))
     weighed = docs.withColumn("weighed", log_weights(ratios)).withColumn("log_weight", F.col("weighed.log_weight"))
     weighed = weighed.withColumn("priority", F.col("log_weight") + gumbel_noise(seed))
-    known = stored(weighed.select("weighed.*", F.col("priority").alias("value")), "weights")
+    known = stored(weighed.select("weighed.*", F.col("priority").alias("value")).where("n_grams > 0"), "weights")
     k = known.where(F.col("log_weight") >= LEAST_MEAN * F.col("n_grams")).count()
     least = kth_largest(known.select("value"), k) if k else float("inf")
-    return weighed.drop("weighed").withColumn("selected", F.col("priority") >= least)
+    selected = (F.col("weighed.n_grams") > 0) & (F.col("priority") >= least)
+    return weighed.withColumn("selected", selected).drop("weighed")
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
 
     Both tables have vec_id and vector, an array of whole numbers without nulls;
     a query is compared with vectors of its length and never with its own id.
+    Null and empty vectors take no part.
     Ties go to the smaller vec_id; ranks count from 1.
     """
-    shards, blocks = _packed(vectors, "shards"), _packed(queries, "queries")
+    shards, blocks = (_packed(side.where("size(vector) > 0"), name) for side, name in ((vectors, "shards"), (queries, "queries")))
     blocks = blocks.select("size", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
     # Every query block meets every shard of its vector length: the tiles of one matrix product.
     lanes = max(1, shards.count() // 8)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,35 @@ def test_near_duplicates_share_a_class(spark, docs):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Copies with few edits are linked, also within a large family of texts that are only half alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    rng = random.Random(12)
+
+    def edited(words: list[str], n: int) -> list[str]:
+        words = list(words)
+        for at in rng.sample(range(len(words)), n):
+            words[at] = rng.choice(WORDS) + str(rng.randrange(50))
+        return words
+
+    base = [rng.choice(WORDS) + str(rng.randrange(30)) for _ in range(200)]
+    family = [edited(base, 14) for _ in range(60)]  # about 0.55 alike
+    texts = [" ".join(t) for t in family + [edited(t, rng.randint(0, 4)) for t in family[:40]]]
+    rarity = near_duplicates.shingle_rarity(spark.createDataFrame([(t,) for t in texts], "text string"))
+    matrix = near_duplicates.similarities(pa.array(texts), rarity)
+    one_by_one = near_duplicates.weighted_jaccard(pa.array(texts[:40]), pa.array(texts[60:]), rarity)
+    assert np.allclose(matrix[range(40), range(60, 100)], one_by_one) and np.median(matrix) < 0.7
+    labels = list(range(len(texts)))
+    pairs = np.argwhere(matrix >= 0.8)
+    for _ in texts:
+        for a, b in pairs:
+            labels[a] = labels[b] = min(labels[a], labels[b])
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    linked = [(a, b) for a, b in pairs if a < b]
+    assert len(linked) > 20 and sum(found[a] == found[b] for a, b in linked) >= 0.9 * len(linked)
+    assert all(labels[i] == labels[c] for i, c in found.items())
+
+
 def test_resampling_keeps_good_text(spark):
     junk = lambda i: " ".join(w + "***" for w in prose(i, 100).split())
     rows = [(i, prose(i, 100) if i % 4 else junk(i)) for i in range(400)] + [(400, None), (401, "")]
@@ -116,7 +146,8 @@ def test_resampling_keeps_good_text(spark):
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
     kept = {r.doc_id for r in resampling.resample(texts, labels).where("selected").collect()}
     assert {i for i in range(200, 400) if i % 4} <= kept and not {i for i in range(0, 400, 4)} & kept
-    assert resampling.resample(texts, labels.limit(0)).where("selected").count() == len(rows)
+    assert not {400, 401} & kept
+    assert resampling.resample(texts, labels.limit(0)).where("selected").count() == len(rows) - 2
     assert resampling.resample(texts.limit(0), labels).count() == 0
 
 
@@ -143,12 +174,12 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.integers(-9, 9, 6).tolist() for i in range(300)}
-    vectors |= {300: [2**31] * 6, 301: vectors[0], 302: [1, 2]}
-    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>").repartition(4)
+    vectors |= {300: [2**31] * 6, 301: vectors[0], 302: [1, 2], 350: []}
+    table = spark.createDataFrame([*vectors.items(), (400, None)], "vec_id long, vector array<long>").repartition(4)
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_inner_products(table.where("vec_id % 50 = 0"), table).collect()}
     want = {}
     for q in range(0, 301, 50):
-        scores = sorted((-sum(a * b for a, b in zip(v, vectors[q])), i) for i, v in vectors.items() if i != q and len(v) == 6)
+        scores = sorted((-sum(a * b for a, b in zip(v, vectors[q])), i) for i, v in vectors.items() if i != q and len(v) == 6)  # 350 and 400 hold no vector
         want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(scores[:5])}
     assert got == want
 
@@ -215,3 +246,15 @@ def test_pipeline_stages_return_documents(spark, sf_small):
         assert kept.columns == columns and 0 < kept.count() <= n, name
         n = kept.count()
     assert corpus_pipeline.run(spark, sf_small).select("doc_id").distinct().count() == n
+
+
+def test_pipeline_stages_leave_columns_alone(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    names = ["n_words", "_text", "selected", "weighed", "kept", "priority", "a.b"]
+    marked = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        marked = stage(spark, marked, sf_small)
+        assert marked.columns == docs.columns + names
+        wrong = " or ".join(f"`{name}` <> concat('{name}', doc_id)" for name in names)
+        assert marked.where(wrong).count() == 0 < marked.count()
+    assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), sf_small).count() == 0
