@@ -49,7 +49,7 @@ class WordEncoder:
     LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
     PLAIN = re.compile(f"([{LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 
-    def __init__(self, vocabulary: str, most: int = 1_000_000):
+    def __init__(self, vocabulary: str, most: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -174,7 +174,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, docs_per_block: int = DOC
     rows = docs.select(_block(docs_per_block), F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def encode_words(batches):
-        encoder = WordEncoder(vocabulary, most=400_000)  # of this task alone: no other task has its words
+        encoder = WordEncoder(vocabulary)  # of this task alone: no other task has its words
         for batch in batches:
             sizes, ids = [], []
             for packed in batch.column("words").to_pylist():
@@ -222,9 +222,10 @@ def decode_ids(encoded: DataFrame, vocabulary: str, digests: bool = False) -> Da
     With ``digests`` it returns the number of ids and the SHA-256 of the ids and
     of the text instead: (doc_id, n_tokens, ids_sha256, decoded_sha256).
     """
+    table = encoded.sparkSession.sparkContext.broadcast(pieces(vocabulary))  # as many as the vocabulary file holds
 
     def decode(batches):
-        piece = pieces(vocabulary).__getitem__
+        piece = table.value.__getitem__
         for batch in batches:
             ids = [i or b"" for i in batch.column("ids").to_pylist()]
             texts = (b" ".join(map(piece, np.frombuffer(i, dtype="<u4").tolist())) for i in ids)
