@@ -9,10 +9,10 @@ probability equal to their weighted Jaccard similarity. Samples are banded:
 texts that agree on a whole band are candidates, and the weighted Jaccard
 similarity of their shingles decides.
 
-Most candidates can be told apart by what they share with no other candidate.
-If a share ``u`` of a text's weight is unique, no other text can be more similar
-to it than ``1 - u``; for two texts, the similarity is at most
-``1 / (1 / (1 - u) + 1 / (1 - v) - 1)``. Only pairs within this bound are read.
+Most candidates are unlike each other and told apart by their samples: a byte of
+each is kept, and a pair that agrees on too few of them is not read. At the
+threshold, fewer than one pair in ``1 / MISSED`` is lost this way, which is less
+than banding loses.
 
 Exact copies are one text from the start. In a bucket every text is compared
 with the bucket's pivot, another one in each band; only where that leaves a
@@ -23,6 +23,8 @@ blocks of bounded size, in which each text is read once for all its partners.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +44,10 @@ SAMPLES_PER_BAND = 3
 FREQUENCY_BUCKETS = 1 << 18
 
 LEAST_RARITY = 0.8
+#: A shingle is rare if at most one document in this many has it.
+RARE = 1000
+#: Share of pairs at the threshold that may agree on too few samples.
+MISSED = 1e-4
 #: Texts, and their bytes, of a bucket that form one block.
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 8 << 20
@@ -64,6 +70,9 @@ def _gamma_quantiles() -> np.ndarray:
 
 GAMMA = _gamma_quantiles()
 LOG_GAMMA = np.log(GAMMA)
+#: Samples whose bytes are kept in one number; six fill 48 bits, so that sums of bytes never overflow.
+SAMPLES_PER_NUMBER = 6
+SKETCH = BANDS * SAMPLES_PER_BAND // SAMPLES_PER_NUMBER
 KEYS = np.random.default_rng(7).integers(1, 2**63, BANDS * SAMPLES_PER_BAND, dtype=np.uint64) | np.uint64(1)
 
 
@@ -86,7 +95,9 @@ def _bucket(values: np.ndarray) -> np.ndarray:
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """Damped inverse document frequency by hash value of a shingle, over all documents.
 
-    Each task counts into one array; the arrays are summed in Spark, and the
+    It depends on the share of documents that have the shingle, not on their
+    number. Rare shingles fill all buckets evenly, so the median count is taken
+    as theirs and only what a bucket has beyond it as a frequent shingle. Each task counts into one array; the arrays are summed in Spark, and the
     result has ``FREQUENCY_BUCKETS`` numbers whatever the corpus.
     """
 
@@ -104,13 +115,14 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(FREQUENCY_BUCKETS + 1)
     found[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
-    rarity = np.log1p((found[-1] + 1) / (found[:-1] + 1)) / np.log1p(found[-1] + 1)
+    frequent = np.maximum(found[:-1] - np.median(found[:-1]), 0)
+    rarity = np.minimum(1, np.log1p((found[-1] + 1) / (frequent + 1)) / np.log1p(RARE))
     return (LEAST_RARITY + (1 - LEAST_RARITY) * rarity).astype(np.float32)
 
 
-def band_hashes(texts: pa.Array, rarity: np.ndarray) -> np.ndarray:
-    """For each text of a slice, its ``BANDS`` band hashes; all 0 for a text without words."""
-    bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
+def signatures(texts: pa.Array, rarity: np.ndarray) -> np.ndarray:
+    """For each text of a slice, ``BANDS`` band hashes and ``SKETCH`` numbers of sample bytes; all 0 for a text without words."""
+    bands = np.zeros((len(texts), BANDS + SKETCH), dtype=np.uint64)
     rows, values, counts = counted_shingles(texts)
     if not len(rows):
         return bands
@@ -131,37 +143,39 @@ def band_hashes(texts: pa.Array, rarity: np.ndarray) -> np.ndarray:
         least = np.minimum.reduceat((rank.astype(np.int64) << 32) | sample.astype(np.int64), begins)
         band = k // SAMPLES_PER_BAND
         at = rows[begins]
+        bands[at, BANDS + k // SAMPLES_PER_NUMBER] |= (least & 0xFF).astype(np.uint64) << np.uint64(8 * (k % SAMPLES_PER_NUMBER))
         bands[at, band] = mix(bands[at, band] * key + (least & 0xFFFFFFFF).astype(np.uint64) + np.uint64(k + 1))
     return bands
 
 
-def _bands(rarity) -> Column:
+def _signature(rarity) -> Column:
     @F.arrow_udf("array<long>")
     def sign(texts: pa.Array) -> pa.Array:
-        parts = [band_hashes(part, rarity.value) for part in slices(texts)]
-        found = np.concatenate(parts) if parts else np.zeros((0, BANDS), np.uint64)
-        return pa.FixedSizeListArray.from_arrays(pa.array(found.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+        parts = [signatures(part, rarity.value) for part in slices(texts)]
+        found = np.concatenate(parts) if parts else np.zeros((0, BANDS + SKETCH), np.uint64)
+        return pa.FixedSizeListArray.from_arrays(pa.array(found.view(np.int64).ravel()), BANDS + SKETCH).cast(pa.list_(pa.int64()))
 
     return sign(F.col("text"))
 
 
-def _unlikeness(candidates: DataFrame, rarity) -> DataFrame:
-    """(doc_id, unlike): 1 / (1 - u) for texts with a share ``u`` of weight that no other candidate has."""
+def least_agreement(threshold: float) -> int:
+    """Samples on which all but a share ``MISSED`` of the pairs with similarity ``threshold`` agree."""
+    n, missed = BANDS * SAMPLES_PER_BAND, 0.0
+    for least in range(n + 1):
+        missed += math.comb(n, least) * threshold**least * (1 - threshold) ** (n - least)
+        if missed > MISSED:
+            return least
+    return n
 
-    def shares(batches):
-        for batch in batches:
-            at = 0
-            for texts in slices(batch.column("text")):
-                rows, values, counts = counted_shingles(texts)
-                weights = counts * rarity.value[_bucket(values)]
-                weights = weights / np.bincount(rows, weights, minlength=len(texts))[rows]
-                ids = batch.column("doc_id").take(pa.array(rows + at))
-                at += len(texts)
-                yield pa.record_batch({"doc_id": ids, "shingle": pa.array(values.view(np.int64)), "share": pa.array(weights, pa.float64())})
 
-    alone = candidates.mapInArrow(shares, "doc_id long, shingle long, share double").groupBy("shingle")
-    alone = alone.agg(F.min("doc_id").alias("doc_id"), F.min("share").alias("share"), F.count("*").alias("n")).where("n = 1")
-    return alone.groupBy("doc_id").agg((1 / F.greatest(F.lit(1e-9), 1 - F.sum("share"))).alias("unlike"))
+def _agreement(a: str, b: str) -> Column:
+    """Number of equal bytes in two sketches."""
+    low, high = (F.lit(int(byte * SAMPLES_PER_NUMBER, 16)) for byte in ("7f", "80"))
+    different = F.lit(0)
+    for i in range(SKETCH):
+        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        different += F.bit_count((bits.bitwiseAND(low) + low).bitwiseOR(bits).bitwiseAND(high))
+    return BANDS * SAMPLES_PER_BAND - different
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
@@ -211,10 +225,10 @@ def similarities(texts: pa.Array, rarity: np.ndarray) -> np.ndarray:
 def _links_within(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
     """Pairs (a, b, similarity) of similar members of a bucket that differ in ``part``.
 
-    ``members`` has bucket, member and part; ``texts`` has doc_id and text. Every
+    ``members`` has bucket, member and part; ``texts`` has member and text. Every
     block of a bucket meets every other, so that no task holds a whole large bucket.
     """
-    rows = stored(members.join(texts.withColumnRenamed("doc_id", "member"), "member"), "texts")
+    rows = stored(members.join(texts, "member"), "texts")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
     rows = rows.join(stored(rows.groupBy("bucket").agg(blocks.alias("blocks")), "blocks"), "bucket")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("member"), F.col("blocks").cast("long")).cast("int"))
@@ -232,47 +246,51 @@ def _links_within(members: DataFrame, texts: DataFrame, rarity, threshold: float
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Class of every document: (doc_id, class_id), named by the class's least doc_id.
+    """Class of every document: (doc_id, class_id, content), named by the class's least doc_id.
 
     Documents are in one class if a chain of texts of at least ``threshold``
     weighted Jaccard similarity links them; case and punctuation do not count,
     and a text of fewer than five words is one shingle. Texts that are null or
     have no word, and rows without doc_id, are alike with nothing: their class
-    is their own doc_id. Each input row gives one row. Other columns are ignored.
+    is their own doc_id. Each input row gives one row; ``content`` is the MD5 of its
+    text. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs))
-    signed = stored(docs.select("doc_id", F.md5("text").alias("content"), _bands(rarity).alias("bands")), "signatures")
-    usable = signed.where("doc_id is not null and exists(bands, x -> x != 0)")
-    texts = stored(usable.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("content", "first.*"), "texts")
+    signed = stored(docs.select("doc_id", F.md5("text").alias("content"), _signature(rarity).alias("signature")), "signatures")
+    usable = signed.where("doc_id is not null and exists(signature, x -> x != 0)")
+    texts = stored(usable.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("content", "first.*"), "texts")
 
-    members = texts.select(F.col("doc_id").alias("member"), F.posexplode("bands")).select("member", F.xxhash64("pos", "col").alias("bucket"))
+    members = texts.select(F.col("doc_id").alias("member"), F.posexplode(F.slice("signature", 1, BANDS))).select("member", F.xxhash64("pos", "col").alias("bucket"))
     several = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(stored(several, "buckets"), "bucket"), "members")
-    candidates = stored(docs.join(members.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
-    most = 1 + 1 / threshold + 1e-6
-    unlike = stored(_unlikeness(candidates, rarity), "unlike").withColumnRenamed("doc_id", "member")
-    members = members.join(unlike, "member", "left").withColumn("unlike", F.coalesce("unlike", F.lit(1.0)))
-    members = stored(members.where(F.col("unlike") + 1 <= most), "members")
-    pivot = F.min(F.struct(F.xxhash64("bucket", "member").alias("order"), "member", "unlike")).alias("pivot")
+    sketches = texts.select(F.col("doc_id").alias("member"), F.slice("signature", BANDS + 1, SKETCH).alias("sketch"))
+    members = stored(members.join(sketches, "member"), "members")
+    pivot = F.min(F.struct(F.xxhash64("bucket", "member").alias("order"), "member", "sketch")).alias("pivot")
     members = stored(members.join(stored(members.groupBy("bucket").agg(pivot), "pivots"), "bucket"), "members")
 
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        """Column ``name`` of ``ids`` without repeats, each with its text."""
+        ids = stored(ids.select(name).distinct(), "ids")
+        return docs.withColumnRenamed("doc_id", name).join(ids, name, "left_semi")
+
     def links(pairs: DataFrame) -> DataFrame:
         """Of distinct pairs (a, b), those whose texts are similar enough."""
-        text = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-        compared = pairs.join(text("b"), "b").join(text("a"), "a")
-        return stored(compared.select("a", "b", _similarity(rarity).alias("similarity")).where(F.col("similarity") >= threshold), "links")
+        for side in ("b", "a"):
+            pairs = pairs.join(texts_of(pairs, side).withColumnRenamed("text", f"text_{side}"), side)
+        return stored(pairs.select("a", "b", _similarity(rarity).alias("similarity")).where(F.col("similarity") >= threshold), "links")
 
-    stars = members.where((F.col("member") != F.col("pivot.member")) & (F.col("unlike") + F.col("pivot.unlike") <= most))
+    alike = _agreement("sketch", "pivot.sketch") >= least_agreement(threshold)
+    stars = members.where((F.col("member") != F.col("pivot.member")) & alike)
     stars = stars.select(F.least("pivot.member", "member").alias("a"), F.greatest("pivot.member", "member").alias("b"))
     linked = links(stored(stars.distinct(), "pairs"))
     classes = connected_components(linked)
 
-    placed = members.join(classes.withColumnRenamed("node", "member"), "member", "left")
-    placed = placed.select("bucket", "member", F.col("pivot.member").alias("pivot"), F.coalesce("component", "member").alias("part"))
-    mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    rest = placed.where("member != pivot").drop("pivot").join(stored(mixed, "mixed"), "bucket")
-    across = _links_within(rest, candidates, rarity, threshold)
+    rest = members.where(F.col("member") != F.col("pivot.member")).join(classes.withColumnRenamed("node", "member"), "member", "left")
+    rest = stored(rest.select("bucket", "member", F.coalesce("component", "member").alias("part")), "rest")
+    mixed = rest.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
+    rest = stored(rest.join(stored(mixed, "mixed"), "bucket"), "rest")
+    across = _links_within(rest, texts_of(rest, "member"), rarity, threshold)
     if not across.isEmpty():
         classes = connected_components(linked.union(across).select("a", "b"))
 
@@ -280,16 +298,19 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         texts.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("class")),
         "classes",
     )
-    return signed.join(named, "content", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id")).alias("class_id"))
+    class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id")).alias("class_id")
+    return signed.join(named, "content", "left").select("doc_id", class_id, "content")
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each class, the one of the least doc_id.
 
-    Rows without doc_id stay. Rows that repeat a doc_id and its text are one document.
+    Rows without doc_id stay. Rows that repeat a doc_id and its text are one
+    document; if the texts differ, each is judged by itself.
     """
-    extra = duplicate_classes(docs, threshold).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{column}`") for column in docs.columns]).dropDuplicates(["doc_id", "text"])
+    extra = duplicate_classes(docs, threshold).where("doc_id != class_id").select("doc_id", "content").distinct().alias("extra")
+    copy = (docs["doc_id"] == F.col("extra.doc_id")) & (F.md5(docs["text"].cast("string")) == F.col("extra.content"))
+    return docs.join(extra, copy, "left_anti").select(*[F.col(f"`{column}`") for column in docs.columns]).dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
