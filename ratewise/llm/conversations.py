@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratewise.sources.storage import stored
 from ratewise.sources.tables import read_table
 
-#: Turns are hashed and rendered in blocks of this many turn numbers.
+#: Turns are hashed and rendered in blocks of this many turn numbers, which are then joined.
 TURNS_PER_BLOCK = 1024
 
 
@@ -58,18 +58,18 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def render_conversations(conversations: DataFrame) -> DataFrame:
-    """Maximal conversations as text: (conv_id, part, n_turns, text).
+    """Maximal conversations as text: (conv_id, n_turns, text), one row each.
 
     Each turn reads ``<|role|>``, a line break, its text and another line break.
-    A conversation of more than ``TURNS_PER_BLOCK`` turn numbers comes in several
-    parts, numbered from 0. Turns that share a number are ordered by role and text.
+    Turns that share a number are ordered by role and text.
     """
     kept = stored(maximal_conversations(conversations), "kept").select("conv_id", "n_turns")
     turn = F.struct("turn", "role", "text")
-    parts = _turns(conversations).join(kept, "conv_id").groupBy("conv_id", "n_turns", "block").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    blocks = _turns(conversations).join(kept, "conv_id").groupBy("conv_id", "n_turns", "block").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     text = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n"))), "")
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1
-    return parts.select("conv_id", number.alias("part"), "n_turns", text.alias("text"))
+    blocks = blocks.select("conv_id", "n_turns", F.struct("block", text.alias("text")).alias("part"))
+    parts = F.sort_array(F.collect_list("part"))
+    return blocks.groupBy("conv_id", "n_turns").agg(F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text"))
 
 
 def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

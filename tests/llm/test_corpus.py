@@ -110,6 +110,12 @@ def test_near_duplicates_share_a_class(spark, docs):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_unique_text_stays_when_its_id_is_shared_with_a_copy(spark):
+    rows = [(1, prose(70, 80)), (2, prose(70, 80)), (2, prose(71, 80))]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2]}
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     """Copies with few edits are linked, also within a large family of texts that are only half alike."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
@@ -194,6 +200,35 @@ def test_conversations_keep_the_longest_log(spark):
     assert found[3] == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\n\n<|assistant|>\nbye\n"
 
 
+def test_long_conversations_are_one_text(spark):
+    log = [(1, k, "user", f"turn {k}") for k in range(2000)] + [(2, k, "user", f"turn {k}") for k in range(1500)]
+    table = spark.createDataFrame(log, "conv_id long, turn long, role string, text string")
+    found = conversations.render_conversations(table).collect()
+    assert [(r.conv_id, r.n_turns, r.text) for r in found] == [(1, 2000, "".join(f"<|user|>\nturn {k}\n" for k in range(2000)))]
+    assert conversations.render_conversations(table.limit(0)).count() == 0
+
+
+def test_conversations_equal_a_plain_comparison(spark):
+    """Random short logs, many of which begin others, against a comparison of every two of them."""
+    rng = random.Random(5)
+    logs = {c: tuple((rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 6))) for c in range(120)}
+    table = spark.createDataFrame([(c, k, *turn) for c, log in logs.items() for k, turn in enumerate(log)], "conv_id long, turn long, role string, text string")
+    want = {c for c, log in logs.items() if not any(o[: len(log)] == log and (len(o) > len(log) or d < c) for d, o in logs.items())}
+    found = {r.conv_id: r.text for r in conversations.render_conversations(table).collect()}
+    assert found == {c: "".join(f"<|{role}|>\n{text}\n" for role, text in logs[c]) for c in want}
+
+
+def test_long_labelled_texts_train_the_toxicity_model(spark):
+    long = lambda i: prose(i, 4000) + (". You grobian there. " if i % 2 else ". ") + prose(i + 500, 50)
+    texts = spark.createDataFrame([(i, long(i)) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = spark.sparkContext.broadcast(toxicity.fit(texts, labels))
+    insult = spark.createDataFrame([("You grobian there.",), (prose(900, 6) + ".",)], "text string")
+    toxic, clean = (r.score for r in insult.select(toxicity.toxicity(model).alias("score")).collect())
+    assert toxic > 0.5 > clean
+    assert not toxicity.fit(texts.limit(0), labels)[:-1].any()
+
+
 def test_archives_round_trip(spark, scratch_dir):
     same = "ä" * 600
     html = {1: same, 2: same, 3: same, 4: "short", 5: "short", 6: None, 7: "x\r\n\r\ny" * 400, -3: ""}
