@@ -13,18 +13,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.text import PUNCTUATION, Words, hash_words, mix, slices
+from ratewise.sources.storage import stored
 from ratewise.sources.tables import read_table
 
 BUCKETS = 1 << 18
 PREFIXES = (4, 5, 6)
 THRESHOLD = 0.7
-#: The model is fitted on at most this many labelled documents, none above this length.
+#: The model is fitted on at most this many labelled documents, fewer if together they exceed this length.
 MAX_LABELLED = 6_000
-MAX_CHARS = 20_000
+MAX_CHARS = 20_000_000
 STEPS = 100
 
 _ENDS = np.zeros(256, dtype=bool)
@@ -54,11 +55,17 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarra
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the features, and last the bias, fitted on a bounded sample of labelled documents.
 
+    Documents are drawn by a hash of their id, long ones like short ones, until
+    ``MAX_LABELLED`` documents or ``MAX_CHARS`` characters are reached.
     ``labels`` has doc_id and toxic (0 or 1); other values and nulls are ignored.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    sample = docs.select("doc_id", F.col("text").cast("string")).where(F.length("text") <= MAX_CHARS).join(F.broadcast(known), "doc_id").select("text", "toxic")
+    texts = stored(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id"), "labelled")
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
+    before = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    drawn = sizes.select("doc_id", F.coalesce(before, F.lit(0)).alias("before")).where(F.col("before") < MAX_CHARS)
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 
     def extract(batches):
         for batch in batches:
