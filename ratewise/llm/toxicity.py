@@ -27,6 +27,9 @@ THRESHOLD = 0.7
 MAX_LABELLED = 6_000
 MAX_CHARS = 20_000_000
 STEPS = 100
+#: Parts of the labelled documents that are scored by a model of the others, to set the bias.
+FOLDS = 3
+SHIFTS = np.arange(0, 6.01, 0.25)
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".!?\n")] = True
@@ -52,6 +55,50 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarra
     return words, np.flatnonzero(new), rows[new], keys >> 18, keys & (BUCKETS - 1)
 
 
+def _train(doc: np.ndarray, of: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Weights of the features and the bias, by gradient descent on the documents ``used``.
+
+    ``doc`` is the document of each sentence, ``of`` and ``bucket`` are the sentence and value of each feature.
+    """
+    weights = np.zeros(BUCKETS + 1)
+    weights[-1] = -5
+    share = used / used.sum()
+    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, STEPS + 1):
+        logit = np.bincount(of, weights[bucket], minlength=len(doc)) + weights[-1]
+        p = 1 / (1 + np.exp(-logit))
+        clean = np.bincount(doc, np.logaddexp(0, logit), minlength=len(toxic))  # - log P(no sentence is toxic)
+        pull = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
+        slope = p * (pull * share)[doc]
+        gradient = np.append(np.bincount(bucket, slope[of], minlength=BUCKETS), slope.sum())
+        gradient[:-1] += 1e-6 * weights[:-1] + 2e-5 * np.sign(weights[:-1])
+        mean = 0.9 * mean + 0.1 * gradient
+        spread = 0.99 * spread + 0.01 * gradient**2
+        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+    return weights
+
+
+def _best_shift(doc: np.ndarray, of: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> float:
+    """What to add to the bias so that ``THRESHOLD`` parts unseen documents best, by their F0.5 score.
+
+    A model of few labels is too careful: it ranks toxic documents first, but scores them low.
+    The F0.5 score weighs a clean document flagged more than a toxic one missed.
+    """
+    fold = np.arange(len(toxic)) % FOLDS
+    logit = np.zeros(len(doc))
+    for k in range(FOLDS):
+        if not toxic[fold != k].any():
+            return 0.0
+        weights = _train(doc, of, bucket, toxic, fold != k)
+        unseen = fold[doc] == k
+        logit[unseen] = (np.bincount(of, weights[bucket], minlength=len(doc)) + weights[-1])[unseen]
+    scores = []
+    for shift in SHIFTS:
+        found = -np.expm1(-np.bincount(doc, np.logaddexp(0, logit + shift), minlength=len(toxic))) >= THRESHOLD
+        scores.append(1.25 * (found & toxic).sum() / max(1, found.sum() + 0.25 * toxic.sum()))
+    return float(SHIFTS[np.argmax(scores)])
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the features, and last the bias, fitted on a bounded sample of labelled documents.
 
@@ -93,19 +140,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     common = np.bincount(bucket, minlength=BUCKETS) >= 5
     kept = common[bucket]
     of, bucket = of[kept], bucket[kept]
-    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, STEPS + 1):
-        logit = np.bincount(of, weights[bucket], minlength=len(doc)) + weights[-1]
-        p = 1 / (1 + np.exp(-logit))
-        clean = np.bincount(doc, np.logaddexp(0, logit), minlength=len(toxic))  # - log P(no sentence is toxic)
-        pull = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
-        slope = p * pull[doc] / len(toxic)
-        gradient = np.append(np.bincount(bucket, slope[of], minlength=BUCKETS), slope.sum())
-        gradient[:-1] += 1e-6 * weights[:-1] + 2e-5 * np.sign(weights[:-1])
-        mean = 0.9 * mean + 0.1 * gradient
-        spread = 0.99 * spread + 0.01 * gradient**2
-        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-        weights[:-1][~common] = 0
+    weights = _train(doc, of, bucket, toxic, np.ones(len(toxic), dtype=bool))
+    weights[:-1][~common] = 0
+    weights[-1] += _best_shift(doc, of, bucket, toxic)
     return weights
 
 
