@@ -315,4 +315,4 @@ def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> Da
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
