@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.hashing import CLASSIC, HashFamily
 from ratewise.operators.pairs import DEFAULT_BLOCK_SIZE, join_group_values, pairs_within_groups
+from ratewise.operators.title_blocks import scored_candidates
 from ratewise.sources.storage import stored
 
 
@@ -162,14 +163,11 @@ def similar_items(
     *,
     threshold: float = 0.5,
     rows_per_band: int = 2,
-    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """The whole search: signatures, bands, candidates, exact verification, threshold."""
     signatures = minhash_signatures(interactions, family)
     bands = lsh_bands(signatures, rows_per_band, family.size)
-    candidates = lsh_candidates(bands, block_size=block_size)
-    scored = score_pairs(candidates, interactions, min_jaccard=threshold)
-    return filter_similar(scored, threshold)
+    return filter_similar(scored_candidates(bands, interactions, threshold), threshold)
 
 
 def jaccard_exact(

@@ -30,12 +30,14 @@ RUN = 1_000_000
 SUMS = ("n_common", "sx", "sy", "sxx", "syy", "sxy")
 
 
-def _dealt(rows: DataFrame, least_blocks: int) -> DataFrame:
-    """Each row once for every pair of blocks (low, high) that its user's block is part of."""
-    rows = rows.where("user_id is not null and item_id is not null")
+def _dealt(rows: DataFrame, least_blocks: int, member: str = "user_id", other: str = "item_id") -> DataFrame:
+    """Each row once for every pair of blocks (low, high) that the block of its ``member`` is part of."""
+    rows = rows.where(F.col(member).isNotNull() & F.col(other).isNotNull())
     blocks = rows.agg(F.greatest(F.lit(least_blocks), F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_RATINGS))).cast("int").alias("blocks"))
-    known = join_group_values(rows.withColumn("_all", F.pmod(F.xxhash64("user_id"), F.lit(1))), F.broadcast(blocks.withColumn("_all", F.lit(0).cast("long"))), "_all", "item_id")
-    own = F.pmod(F.xxhash64("user_id"), F.col("blocks").cast("long")).cast("int")
+    # One key for all rows; as a literal it would turn the join into a nested loop.
+    keyed = rows.withColumn("_all", F.pmod(F.xxhash64(member), F.lit(1)))
+    known = join_group_values(keyed, F.broadcast(blocks.withColumn("_all", F.lit(0).cast("long"))), "_all", other)
+    own = F.pmod(F.xxhash64(member), F.col("blocks").cast("long")).cast("int")
     met = known.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return met.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low"), *rows.columns)
 

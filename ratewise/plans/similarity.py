@@ -191,14 +191,14 @@ def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every classic candidate with its exact overlap and Jaccard."""
-    return sim.lsh_scored_candidates(lsh_candidates(spark, data_dir), to_interactions(spark, data_dir))
+    interactions = stored(to_interactions(spark, data_dir), "interactions")
+    return sim.scored_candidates(sim.lsh_bands(sim.minhash_signatures(interactions)), interactions)
 
 
 def filter_similar(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Scored classic candidates at or above ``threshold`` (0.8 here)."""
-    inter = to_interactions(spark, data_dir)
-    scored = sim.score_pairs(lsh_candidates(spark, data_dir), inter, min_jaccard=threshold)
-    return sim.filter_similar(scored, threshold)
+    interactions = stored(to_interactions(spark, data_dir), "interactions")
+    return sim.similar_items(interactions, threshold=threshold)
 
 
 def lsh_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
