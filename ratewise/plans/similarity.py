@@ -263,29 +263,14 @@ def lsh_recall_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, found pairs and recall of the classic search for every band width dividing 12."""
-    inter = to_interactions(spark, data_dir)
-    signatures = sim.minhash_signatures(inter, CLASSIC)
-    # Titles that share a wider band also share one of a single value, so one search finds all candidates.
-    widest = sim.lsh_candidates(sim.lsh_bands(signatures, 1, CLASSIC.size))
-    scores = (
-        sim.score_pairs(widest, inter)
-        .join(signatures.select(F.col("item_id").alias("item_a"), F.col("signature").alias("_sa")), "item_a")
-        .join(signatures.select(F.col("item_id").alias("item_b"), F.col("signature").alias("_sb")), "item_b")
-    )
-
-    def shares_band(r: int):
-        bands = F.sequence(F.lit(0), F.lit(CLASSIC.size // r - 1))
-        return F.exists(bands, lambda t: F.slice("_sa", t * r + 1, r) == F.slice("_sb", t * r + 1, r))
-
-    widths_shared = F.array_compact(F.array(*[F.when(shares_band(r), F.lit(r)) for r in BAND_WIDTHS]))
-    per_width = (
-        scores.select("jaccard", F.explode(widths_shared).alias("rows_per_band"))
-        .groupBy("rows_per_band")
-        .agg(
-            F.count(F.lit(1)).alias("candidates"),
-            F.count_if(F.col("jaccard") >= 0.5).alias("found"),
-        )
-    )
+    inter = stored(to_interactions(spark, data_dir), "interactions")
+    signatures = stored(sim.minhash_signatures(inter, CLASSIC), "signatures")
+    per_width = None
+    for r in BAND_WIDTHS:
+        scores = sim.scored_candidates(sim.lsh_bands(signatures, r, CLASSIC.size), inter)
+        counts = scores.agg(F.count(F.lit(1)).alias("candidates"), F.count_if(F.col("jaccard") >= 0.5).alias("found"))
+        counts = counts.withColumn("rows_per_band", F.lit(r))
+        per_width = counts if per_width is None else per_width.unionByName(counts)
     widths = spark.createDataFrame([(r, 12 // r) for r in BAND_WIDTHS], "rows_per_band int, bands int")
     exact = sim.jaccard_exact(inter, 0.5).agg(F.count(F.lit(1)).alias("exact_pairs"))
     out = _with_one_row(widths.join(per_width, "rows_per_band", "left"), exact)
