@@ -162,3 +162,13 @@ def test_rare_raters_miss_no_pair(spark, threshold):
     assert exact and {tuple(r) for r in sim.jaccard_by_rare_raters(interactions, threshold).collect()} == exact
     # Two titles with enough raters of their own do not meet through the bulk account.
     assert sim.rare_raters(interactions, threshold).where("user_id = 1 and n_users > 10").count() <= (0 if threshold > 0.3 else 40)
+
+
+def test_exact_pairs_shuffle_no_pairs_of_titles(spark):
+    rng = random.Random(9)
+    raters = {item: set(rng.sample(range(60), rng.randrange(1, 9))) | ({99} if item % 2 else set()) for item in range(90)}
+    found = sim.jaccard_exact(interactions(spark, raters), 0.4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("item_id_a" in line or "item_a" in line)]
+    jaccard = {(a, b): len(raters[a] & raters[b]) / len(raters[a] | raters[b]) for a in raters for b in raters if a < b}
+    assert {(r.item_a, r.item_b): r.jaccard for r in found.collect()} == {pair: j for pair, j in jaccard.items() if j >= 0.4}
