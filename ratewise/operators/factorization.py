@@ -26,6 +26,8 @@ ALS_DEFAULTS = dict(rank=10, max_iter=10, reg=0.01, seed=42)
 
 #: Users and titles whose predictions one matrix product computes.
 TILE_ROWS = 2048
+#: Tiles of users, and of titles, that a task works through: the fewer tasks a user is sent to, the less is shuffled.
+TILES = 32
 
 _POS_BITS = 33
 
@@ -152,34 +154,55 @@ def fold_in(ratings: DataFrame, factors: DataFrame, reg: float = ALS_DEFAULTS["r
 def top_unseen(factors: DataFrame, ratings: DataFrame, k: int = 10, *, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``k`` titles with the highest prediction that each user has not rated: (user_id, rank, item_id, prediction).
 
-    Users and titles are dealt into tiles of bounded size. A tile yields the best
-    few of its titles for each of its users, and these short lists are merged.
+    Users and titles are dealt into parts of bounded size, and a task compares a
+    part of each, tile by tile. It yields the best few of its titles for each of
+    its users, and these short lists are merged.
     """
     users = factors.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("features").alias("user_features"))
     items = factors.where("side = 'item'").select(F.col("id").alias("item_id"), F.col("features").alias("item_features"))
-    user_tiles, item_tiles = (max(1, -(-side.count() // tile_rows)) for side in (users, items))
+    n_users, n_items = users.count(), items.count()
+    parts = lambda n, rows: max(1, -(-n // rows))
+    # Small tables still give work to several tasks.
+    user_parts = max(parts(n_users, tile_rows * TILES), min(TILES, parts(n_users, tile_rows)))
+    item_parts = parts(n_items, tile_rows * TILES)
     part = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    seen = ratings.groupBy("user_id", part("item_id", item_tiles).alias("item_tile")).agg(F.collect_set("item_id").alias("seen"))
-    users = users.withColumn("item_tile", every(item_tiles)).join(seen, ["user_id", "item_tile"], "left")
-    users = users.withColumn("user_tile", part("user_id", user_tiles))
-    items = items.withColumn("item_tile", part("item_id", item_tiles)).withColumn("user_tile", every(user_tiles))
+    seen = ratings.groupBy("user_id", part("item_id", item_parts).alias("item_part")).agg(F.collect_set("item_id").alias("seen"))
+    users = users.withColumn("item_part", every(item_parts)).join(seen, ["user_id", "item_part"], "left")
+    users = users.withColumn("user_part", part("user_id", user_parts))
+    items = items.withColumn("item_part", part("item_id", item_parts)).withColumn("user_part", every(user_parts))
 
     def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "prediction": []})
-        ids = items["item_id"].to_numpy()
-        scores = np.stack(users["user_features"]) @ np.stack(items["item_features"]).T
-        for row, rated in enumerate(users["seen"]):
-            if rated is not None:
-                scores[row, np.isin(ids, rated)] = -np.inf
-        n = min(k, len(ids))
-        top = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-        found = {"user_id": np.repeat(users["user_id"].to_numpy(), n), "item_id": ids[top].ravel(), "prediction": np.take_along_axis(scores, top, 1).ravel()}
-        return pd.DataFrame(found).loc[lambda rows: np.isfinite(rows["prediction"])]
-
-    keys = ["user_tile", "item_tile"]
+        titles = np.stack(items["item_features"])
+        # Long vectors give the highest predictions: with them first, later tiles change few lists.
+        order = np.argsort(-np.square(titles).sum(axis=1))
+        titles, ids = titles[order], items["item_id"].to_numpy()[order]
+        by_id, found = np.argsort(ids), []
+        for start in range(0, len(users), tile_rows):
+            tile = users.iloc[start : start + tile_rows]
+            features = np.stack(tile["user_features"])
+            rated = [[] if seen is None else seen for seen in tile["seen"]]
+            row, item = np.repeat(np.arange(len(tile)), [len(seen) for seen in rated]), np.concatenate(rated).astype(np.int64)
+            place = by_id[np.minimum(np.searchsorted(ids, item, sorter=by_id), len(ids) - 1)]
+            known = ids[place] == item
+            row, place = row[known], place[known]
+            top, at = np.full((len(tile), k), -np.inf), np.zeros((len(tile), k), np.int64)
+            for first in range(0, len(ids), tile_rows):
+                scores = features @ titles[first : first + tile_rows].T
+                here = (place >= first) & (place < first + tile_rows)
+                scores[row[here], place[here] - first] = -np.inf
+                better = np.flatnonzero(scores.max(axis=1) > top.min(axis=1))
+                both = np.hstack([top[better], scores[better]])
+                places = np.hstack([at[better], np.broadcast_to(np.arange(first, first + scores.shape[1]), (len(better), scores.shape[1]))])
+                chosen = np.argpartition(-both, k - 1, axis=1)[:, :k]
+                top[better], at[better] = np.take_along_axis(both, chosen, 1), np.take_along_axis(places, chosen, 1)
+            found.append(pd.DataFrame({"user_id": np.repeat(tile["user_id"].to_numpy(), k), "item_id": ids[at].ravel(), "prediction": top.ravel()}))
+        return pd.concat(found).loc[lambda rows: np.isfinite(rows["prediction"])]
+
+    keys = ["user_part", "item_part"]
     found = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(best, "user_id long, item_id long, prediction double")
     order = F.struct((-F.col("prediction")).alias("order"), "item_id", "prediction")
     merged = found.groupBy("user_id").agg(F.slice(F.sort_array(F.collect_list(order)), 1, k).alias("best"))

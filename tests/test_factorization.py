@@ -68,6 +68,20 @@ def test_top_unseen_finds_the_missing_titles(rank3, tile_rows):
     assert math.sqrt(sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows)) < 0.05
 
 
+@pytest.mark.parametrize("tiles", [1, 3])
+def test_top_unseen_sends_users_to_few_tasks(rank3, monkeypatch, tiles):
+    monkeypatch.setattr(fz, "TILES", tiles)
+    ratings, _, _, factors = rank3
+    top = fz.top_unseen(factors, ratings.where("item_id % 4 != 0"), 5, tile_rows=4)
+    plan = top._jdf.queryExecution().analyzed().toString()
+    assert f"explode(sequence(0, {-(-40 // (4 * tiles)) - 1}" in plan
+    users, titles = ({r.id: r.features for r in factors.where(F.col("side") == side).collect()} for side in ("user", "item"))
+    found = {(r.user_id, r["rank"]): r.prediction for r in top.collect()}
+    for user, features in users.items():
+        scores = sorted((sum(a * b for a, b in zip(features, titles[i])) for i in titles if i % 4 == 0), reverse=True)
+        assert [found[user, rank] for rank in range(1, 6)] == pytest.approx(scores[:5])
+
+
 def test_comparison_and_sweep_score_the_same_requests(spark, sf_small):
     from ratewise.plans import factorization
 
