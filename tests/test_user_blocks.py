@@ -54,3 +54,12 @@ def test_runs_hold_whole_users(monkeypatch):
     runs = list(user_blocks._runs(users, count))
     assert [n for run in runs for n in range(run.start, run.stop)] == list(range(38))
     assert len(runs) > 1 and all(run.stop == 38 or users[run.stop - 1] != users[run.stop] for run in runs)
+
+
+def test_copies_for_all_blocks_are_packed(train):
+    dealt = user_blocks._dealt(train, 12)
+    assert dealt.count() < train.count()
+    low, high, two = user_blocks._sides(dealt.where("low = 2 and high = 5").toArrow().to_batches())
+    assert two and low.num_rows and high.num_rows
+    own = user_blocks._sides(dealt.where("low = high").orderBy("low").toArrow().to_batches())[0]
+    assert sorted(zip(*own.to_pydict().values())) == sorted(map(tuple, train.collect()))
