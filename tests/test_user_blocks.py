@@ -63,3 +63,15 @@ def test_copies_for_all_blocks_are_packed(train):
     assert two and low.num_rows and high.num_rows
     own = user_blocks._sides(dealt.where("low = high").orderBy("low").toArrow().to_batches())[0]
     assert sorted(zip(*own.to_pydict().values())) == sorted(map(tuple, train.collect()))
+
+
+def test_neighbors_of_requests_are_not_joined_to_them_again(spark, train):
+    # One pair is asked for twice, and user 99 has no ratings.
+    requests = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 5, 3), (4, 99, 2)], "request_id long, user_id long, item_id long")
+    stats = rops.user_stats(train)
+    deviations = nb.leave_one_out_deviation(train, stats)
+    found = nb.request_neighbors(requests, stats, deviations)
+    assert "neighbor_id" not in exchanges(found)
+    rows = sorted(map(tuple, found.collect()))
+    assert [r[1:] for r in rows if r[0] == 1] == [r[1:] for r in rows if r[0] == 2] != []
+    assert rows == sorted(map(tuple, nb.request_neighbors(requests, stats, deviations, nb.user_weights(train)).collect()))
