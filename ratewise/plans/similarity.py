@@ -223,7 +223,7 @@ def similar_items_random_family(spark: SparkSession, data_dir: str) -> DataFrame
 
 def similar_loved_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classic search over the sets of users whose current rating is 5.0."""
-    return sim.similar_items(loved_interactions(spark, data_dir), CLASSIC)
+    return sim.similar_items(stored(loved_interactions(spark, data_dir), "interactions"), CLASSIC)
 
 
 def jaccard_exact(spark: SparkSession, data_dir: str) -> DataFrame:
