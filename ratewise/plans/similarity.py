@@ -208,7 +208,7 @@ def lsh_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title pairs with rater-set Jaccard >= 0.5 found by classic MinHash LSH."""
-    return sim.similar_items(to_interactions(spark, data_dir), CLASSIC)
+    return sim.similar_items(stored(to_interactions(spark, data_dir), "interactions"), CLASSIC)
 
 
 def similar_items_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
