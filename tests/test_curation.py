@@ -61,6 +61,25 @@ def test_an_older_event_that_arrives_later_changes_nothing(spark):
     assert [(r.user_n, r.user_mean) for r in found] == [(1, 5.0), (1, 5.0)]
 
 
+def test_sums_made_day_by_day_equal_those_in_one_go(spark):
+    rng = random.Random(5)
+    events = [(e, rng.randrange(4), rng.randrange(5), rng.randrange(1, 11) / 2, t := rng.randrange(80) / 8, t + rng.choice([0, 0, 0.5, 3])) for e in range(150)]
+    asked = spark.createDataFrame([(r, rng.randrange(5), rng.randrange(6), day(rng.randrange(160) / 8)) for r in range(60)], REQUESTS)
+    log = log_of(spark, events + events[:20])
+    found = [sorted(map(tuple, point_in_time_features(log, asked, crowded=n).collect()), key=str) for n in (0, 35, 1000)]
+    assert found[0] == found[1] == found[2]
+    assert len(found[0]) == 210
+
+
+def test_features_shuffle_the_rows_three_times(spark, scratch_dir):
+    log_of(spark, [(e, e % 30, e % 7, 4.0, e / 50, e / 50) for e in range(300)]).write.parquet(f"{scratch_dir}/log")
+    spark.createDataFrame([(1, 1, 1, day(5))], REQUESTS).write.parquet(f"{scratch_dir}/requests")
+    features = point_in_time_features(spark.read.parquet(f"{scratch_dir}/log"), spark.read.parquet(f"{scratch_dir}/requests"))
+    assert len(features.collect()) == 301
+    ran = features._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("Exchange hashpartitioning") == 3
+
+
 def peeled(rows: set[tuple], k: int) -> set[tuple]:
     while True:
         users, items = Counter(u for u, _ in rows), Counter(i for _, i in rows)
