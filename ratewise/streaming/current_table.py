@@ -95,19 +95,24 @@ class CurrentRatingsTable:
             rejects.select("event_id", "user_id", "item_id", "rating", "rated_at", "reason").write.parquet(
                 f"{self.root}/rejects/attempt={attempt}"
             )
+        key = ["user_id", "item_id"]
+        self._changed(events).select(
+            *key, "new.rating", "new.rated_at", "new.event_id", F.col("old.rating").alias("old_rating"),
+            F.col("old").isNull().alias("is_new"), "day", F.lit(batch_id).cast("long").alias("batch_id"),
+        ).write.parquet(f"{self.root}/changes/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.root}/commits")
+
+    def _changed(self, events: DataFrame) -> DataFrame:
+        """The best event of each key and day that beats the table and all earlier days: (user_id, item_id, day, new, old, ...)."""
         key, best = ["user_id", "item_id"], F.max(F.struct("rated_at", "event_id", "rating"))
-        valid = events.where(is_valid_event())
+        # One shuffle and one sort by key serve the best events of days and their comparison.
+        valid = events.where(is_valid_event()).select(*CURRENT_COLUMNS, arrival_day().alias("day"))
         stored = self.changes().join(valid.select(*key), key, "left_semi").groupBy(*key).agg(best.alias("stored"))
         earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        changed = (
-            valid.groupBy(*key, arrival_day().alias("day")).agg(best.alias("new"))
+        return (
+            valid.repartition(*key).groupBy(*key, "day").agg(best.alias("new"))
             .withColumn("earlier", F.max("new").over(earlier_days))
             .join(stored, key, "left")
             .withColumn("old", F.greatest("earlier", "stored"))
             .where("old is null or new > old")
         )
-        changed.select(
-            *key, "new.rating", "new.rated_at", "new.event_id", F.col("old.rating").alias("old_rating"),
-            F.col("old").isNull().alias("is_new"), "day", F.lit(batch_id).cast("long").alias("batch_id"),
-        ).write.parquet(f"{self.root}/changes/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.root}/commits")

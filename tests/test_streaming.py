@@ -173,3 +173,11 @@ def test_pairs_after_a_stop_between_raters_and_pairs(spark, scratch_dir, monkeyp
             job.run(spark.createDataFrame(first, SCHEMA))
     job.run(spark.createDataFrame(first + second, SCHEMA))
     assert as_set(job.result(), ["item_a", "item_b"]) == {(1, 2), (8, 9)}
+
+
+def test_a_batch_is_sorted_once_to_find_its_changes(spark, scratch_dir):
+    events = spark.createDataFrame([(e, e % 7, e % 5, 4.0, at := dt.datetime(2022, 5, 1 + e % 9), at, "web") for e in range(90)], SCHEMA)
+    changed = CurrentRatingsTable(spark, scratch_dir)._changed(events)
+    assert changed.collect()
+    ran = changed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("Sort [user_id") == 1
